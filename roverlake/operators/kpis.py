@@ -64,7 +64,7 @@ def trajectory(odometry: DataFrame, logged_deltas: DataFrame, runs: DataFrame) -
     from roverlake.operators.ordered import dense_positions
 
     bounds = bundle_bounds(odometry, logged_deltas, runs)
-    kept = bounds.trim(odometry.select("run_id", "seq", *AXES))
+    kept = bounds.trim(odometry.select("run_id", "seq", "t_us", *AXES))
     return dense_positions(kept, "vertex").select("run_id", "vertex", *AXES)
 
 
@@ -92,3 +92,28 @@ def fleet_report(kpis_with_mode: DataFrame) -> DataFrame:
         "mode", "n_runs", "distance_m", "drive_s",
         (F.col("drive_s") / F.lit(60.0)).alias("drive_min"),
         F.when(F.col("_wtime") != 0, F.col("_wsum") / F.col("_wtime")).alias("speed_mps"))
+
+
+def gps_odometry_report(odometry: DataFrame, logged_deltas: DataFrame, gps_position: DataFrame,
+                        gps_solution: DataFrame, runs: DataFrame) -> DataFrame:
+    """Odometry KPIs plus the GPS distance covered while the fix stays
+    RTK_FIXED, per odometry run.
+
+    The bundle is trimmed to movement at both ends with only the end cut
+    (``from_s``), elapsed time counting from the first odometry row left
+    after the start trim.  GPS positions are then cut at the first remaining
+    status that is not RTK_FIXED.
+    """
+    from roverlake.operators.gps import cut_at_fix_loss, first_fix_loss
+
+    bounds = bundle_bounds(odometry, logged_deltas, runs, use_until=False, origin_after_start=True)
+    odo = bounds.trim(odometry.select("run_id", "seq", "t_us", *AXES))
+    statuses = bounds.trim(gps_solution.select("run_id", "seq", "t_us", "position_type"))
+    positions = bounds.trim(gps_position.select("run_id", "seq", "t_us", *AXES))
+    loss = bounds.table.derived(first_fix_loss(statuses).select("run_id", "loss_us"))
+    gps = kpis_of(cut_at_fix_loss(positions, loss), prefix="gps_") \
+        .select("run_id", "gps_n_samples", "gps_distance_m")
+    base = finish_kpis(bounds.table.df, kpis_of(odo))
+    return (base.join(gps, "run_id", "left")
+            .withColumn("gps_n_samples", F.coalesce(F.col("gps_n_samples"), F.lit(0)).cast("long"))
+            .withColumn("gps_distance_m", F.coalesce(F.col("gps_distance_m"), F.lit(0.0))))

@@ -45,6 +45,18 @@ def with_previous(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("ru
     that is present in ``df``.  A ``has_prev`` flag tells a first row apart
     from a previous row whose values are null.
     """
+    return _neighbour(df, cols, keys, order, prefix, bucket_rows, forward=False)
+
+
+def with_next(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("run_id",),
+              order: str = "seq", prefix: str = "next_",
+              bucket_rows: int | None = None) -> DataFrame:
+    """Add ``next_<c>`` for each column: its value on the next row of the
+    same ``keys`` in ``order`` (null on the last row), plus ``has_next``."""
+    return _neighbour(df, cols, keys, order, prefix, bucket_rows, forward=True)
+
+
+def _neighbour(df, cols, keys, order, prefix, bucket_rows, forward):
     keys = list(keys)
     cols = list(cols)
     if bucket_rows is None:
@@ -54,22 +66,26 @@ def with_previous(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("ru
     based = df.withColumn(bucket, F.expr(f"`{order}` div {int(bucket_rows)}"))
 
     inner = Window.partitionBy(*keys, bucket).orderBy(order)
-    lagged = based.withColumn("_prev_in", F.lag(packed).over(inner))
-
-    last_of_bucket = (based.groupBy(*keys, bucket)
-                      .agg(F.max_by(packed, F.col(order)).alias("_last")))
+    step = F.lead if forward else F.lag
+    near = based.withColumn("_near_in", step(packed).over(inner))
+
+    # The row next to a bucket's first (or last) row lives in the nearest
+    # non-empty neighbouring bucket: take each bucket's edge row from a
+    # grouped aggregate and shift it by one bucket in a small window.
+    edge = F.min_by(packed, F.col(order)) if forward else F.max_by(packed, F.col(order))
+    edges = based.groupBy(*keys, bucket).agg(edge.alias("_edge"))
     across = Window.partitionBy(*keys).orderBy(bucket)
-    prev_bucket = (last_of_bucket
-                   .withColumn("_prev_out", F.lag("_last").over(across))
-                   .where(F.col("_prev_out").isNotNull())
-                   .select(*keys, bucket, "_prev_out"))
-
-    joined = lagged.join(prev_bucket, on=keys + [bucket], how="left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_out"))
-    out = joined.withColumn("has_prev", prev.isNotNull())
+    from_bucket = (edges
+                   .withColumn("_near_out", step("_edge").over(across))
+                   .where(F.col("_near_out").isNotNull())
+                   .select(*keys, bucket, "_near_out"))
+
+    joined = near.join(from_bucket, on=keys + [bucket], how="left")
+    value = F.coalesce(F.col("_near_in"), F.col("_near_out"))
+    out = joined.withColumn("has_next" if forward else "has_prev", value.isNotNull())
     for c in cols:
-        out = out.withColumn(prefix + c, prev.getField(c))
-    return out.drop(bucket, "_prev_in", "_prev_out")
+        out = out.withColumn(prefix + c, value.getField(c))
+    return out.drop(bucket, "_near_in", "_near_out")
 
 
 def first_by_seq(value: str | Column, order: str = "seq") -> Column:

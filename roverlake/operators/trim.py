@@ -201,3 +201,68 @@ def trim_bundle(streams: dict[str, DataFrame], bounds: BundleBounds) -> DataFram
             .select(F.lit(name).alias("stream"), "run_id", "seq", "t_us")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def elapsed_cutoffs(odometry: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run with an active threshold, and per threshold ('until' or
+    'from'): the time of the lowest-seq odometry row whose elapsed seconds
+    (from the run's lowest-seq row) exceed it; null when none does or the
+    run has no odometry."""
+    wanted = (runs.select("run_id", F.explode(F.array(
+        F.struct(F.lit("until").alias("which"), F.col("until_s").alias("threshold_s")),
+        F.struct(F.lit("from").alias("which"), F.col("from_s").alias("threshold_s")))).alias("c"))
+        .select("run_id", "c.which", "c.threshold_s")
+        .where(F.coalesce(F.col("threshold_s") > 0, F.lit(False))))
+    odo = odometry.select("run_id", "seq", "t_us")
+    firsts = odo.groupBy("run_id").agg(first_by_seq("t_us").alias("log_first_us"))
+    table = RunTable.materialize(wanted.join(firsts, "run_id", "left"), "thresholds")
+    cuts = (table.attach(odo)
+            .where(elapsed_from("log_first_us") > F.col("threshold_s"))
+            .groupBy("run_id", "which").agg(first_by_seq("t_us").alias("cut_us")))
+    return (table.df.join(cuts, ["run_id", "which"], "left")
+            .select("run_id", "which", "threshold_s", "cut_us"))
+
+
+def elapsed_cut_table(odometry: DataFrame, runs: DataFrame, which: str) -> RunTable:
+    """Runs with an active ``which`` threshold and their cut time."""
+    cuts = elapsed_cutoffs(odometry, runs).where(F.col("which") == which)
+    return RunTable.materialize(cuts.select("run_id", "cut_us", F.lit(True).alias("cut_on")),
+                                f"cut-{which}")
+
+
+def trim_until_elapsed(stream: DataFrame, cuts: RunTable) -> DataFrame:
+    """Drop rows up to and including the start cut; runs without a start
+    threshold keep every row, runs whose threshold is never reached none."""
+    cols = stream.columns
+    j = cuts.attach(stream, how="left")
+    keep = F.col("cut_on").isNull() | F.coalesce(F.col("t_us") > F.col("cut_us"), F.lit(False))
+    return j.where(keep).select(*cols)
+
+
+def trim_from_elapsed(stream: DataFrame, cuts: RunTable) -> DataFrame:
+    """Drop rows from the end cut onward; an unreached cut removes nothing."""
+    cols = stream.columns
+    j = cuts.attach(stream, how="left")
+    keep = F.col("cut_us").isNull() | (F.col("t_us") < F.col("cut_us"))
+    return j.where(keep).select(*cols)
+
+
+def trim_by_movement(stream: DataFrame, bounds: RunTable, side: str) -> DataFrame:
+    """Keep rows timed at or after the first movement (``side='start'``) or
+    at or before the last movement (``side='end'``); runs without movement
+    keep nothing."""
+    cols = stream.columns
+    j = bounds.attach(stream)
+    cond = F.col("t_us") >= F.col("first_us") if side == "start" else F.col("t_us") <= F.col("last_us")
+    return j.where(F.coalesce(cond, F.lit(False))).select(*cols)
+
+
+def tag_streams(streams: dict[str, DataFrame], transform) -> DataFrame:
+    """Apply ``transform`` to each stream's (run_id, seq, t_us) rows and
+    union the results as (stream, run_id, seq, t_us)."""
+    out = None
+    for name, df in streams.items():
+        part = transform(df.select("run_id", "seq", "t_us")) \
+            .select(F.lit(name).alias("stream"), "run_id", "seq", "t_us")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -89,6 +89,8 @@ def average_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- Reference SQL (DuckDB dialect), one statement per job. -------------
+# NaN is tested through its text form: DuckDB's isnan() can return false
+# for NaN values read from Parquet.
 
 # Deltas of a run: logged ones if it has any, else x minus the previous x.
 BUNDLE_DELTAS_SQL = """
@@ -98,7 +100,7 @@ dv AS (SELECT run_id, seq, t_us, x - lag(x) OVER (PARTITION BY run_id ORDER BY s
 deltas AS (SELECT * FROM lg
            UNION ALL
            SELECT * FROM dv WHERE run_id NOT IN (SELECT run_id FROM lg)),
-mv AS (SELECT * FROM deltas WHERE dx > 0 AND NOT isnan(dx))
+mv AS (SELECT * FROM deltas WHERE dx > 0 AND NOT (CAST(dx AS VARCHAR) IN ('nan', '-nan')))
 """
 
 # Per-run trim bounds of the KPI job (elapsed from the log's first row).
@@ -138,7 +140,7 @@ steps AS (SELECT run_id, seq, t_us,
                  sqrt(power(x - lag(x) OVER w, 2) + power(y - lag(y) OVER w, 2)
                       + power(z - lag(z) OVER w, 2)) AS step
           FROM kept WINDOW w AS (PARTITION BY run_id ORDER BY seq)),
-agg AS (SELECT run_id, count(*) AS n, sum(CASE WHEN isnan(step) THEN NULL ELSE step END) AS dist,
+agg AS (SELECT run_id, count(*) AS n, sum(CASE WHEN (CAST(step AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE step END) AS dist,
                (arg_max(t_us, seq) - arg_min(t_us, seq)) / 1e6 AS secs
         FROM steps GROUP BY run_id)
 SELECT f.run_id, coalesce(a.n, 0) AS n_samples, coalesce(a.dist, 0.0) AS distance_m,
@@ -180,7 +182,7 @@ FROM odometry WINDOW w AS (PARTITION BY run_id ORDER BY seq)
 """
 
 STEP_DISTANCE_SQL = """
-SELECT run_id, seq, CASE WHEN isnan(s) THEN NULL ELSE s END AS step_m FROM (
+SELECT run_id, seq, CASE WHEN (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE s END AS step_m FROM (
   SELECT run_id, seq,
          sqrt(power(x - lag(x) OVER w, 2) + power(y - lag(y) OVER w, 2)
               + power(z - lag(z) OVER w, 2)) AS s
@@ -189,7 +191,7 @@ SELECT run_id, seq, CASE WHEN isnan(s) THEN NULL ELSE s END AS step_m FROM (
 
 _PATH_SQL = """
 SELECT '{src}' AS source, run_id,
-       coalesce(sum(CASE WHEN isnan(s) THEN NULL ELSE s END), 0.0) AS distance_m
+       coalesce(sum(CASE WHEN (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE s END), 0.0) AS distance_m
 FROM (SELECT run_id, sqrt(power(x - lag(x) OVER w, 2) + power(y - lag(y) OVER w, 2)
                           + power(z - lag(z) OVER w, 2)) AS s
       FROM {src} WINDOW w AS (PARTITION BY run_id ORDER BY seq))
