@@ -138,25 +138,32 @@ class RunTable:
 
 
 def dense_positions(df: DataFrame, name: str, keys: Sequence[str] = ("run_id",),
-                    order: str = "seq", bucket_rows: int | None = None) -> DataFrame:
-    """Add ``name``: the zero-based rank of each row within ``keys`` by
-    ``order`` (unique within keys), counting only rows present in ``df``.
+                    order: str | Sequence[str] = "seq", bucket: Column | None = None,
+                    bucket_rows: int | None = None) -> DataFrame:
+    """Add ``name``: the zero-based rank of each row within ``keys`` by the
+    ``order`` columns (which must be unique within keys), counting only
+    rows present in ``df``.
 
-    Ranks are computed per seq bucket and offset by the row counts of the
+    Ranks are computed per bucket and offset by the row counts of the
     run's earlier buckets, which come from a small per-bucket aggregate, so
-    no task holds more than one bucket of a run.
+    no task holds more than one bucket of a run.  ``bucket`` must be a
+    non-decreasing function of the order; by default it is the first order
+    column divided by ``bucket_rows``.
     """
     keys = list(keys)
-    if bucket_rows is None:
-        bucket_rows = conf_int(df.sparkSession, "roverlake.bucketRows", DEFAULT_BUCKET_ROWS)
-    bucket = "_bucket"
-    based = df.withColumn(bucket, F.expr(f"`{order}` div {int(bucket_rows)}"))
-    inner = Window.partitionBy(*keys, bucket).orderBy(order)
+    order = [order] if isinstance(order, str) else list(order)
+    if bucket is None:
+        if bucket_rows is None:
+            bucket_rows = conf_int(df.sparkSession, "roverlake.bucketRows", DEFAULT_BUCKET_ROWS)
+        bucket = F.expr(f"`{order[0]}` div {int(bucket_rows)}")
+    b = "_bucket"
+    based = df.withColumn(b, bucket)
+    inner = Window.partitionBy(*keys, b).orderBy(*order)
     ranked = based.withColumn("_rank_in", F.row_number().over(inner) - 1)
-    counts = based.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, bucket,
+    counts = based.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, b,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ranked.join(offsets, on=keys + [bucket], how="left")
+    return (ranked.join(offsets, on=keys + [b], how="left")
             .withColumn(name, (F.col("_rank_in") + F.col("_offset")).cast("long"))
-            .drop(bucket, "_rank_in", "_offset"))
+            .drop(b, "_rank_in", "_offset"))

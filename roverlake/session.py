@@ -79,3 +79,26 @@ def conf_int(spark: SparkSession, key: str, default: int) -> int:
     """Read an integer setting from the session, falling back to a default."""
     value = spark.conf.get(key, None)
     return int(value) if value not in (None, "") else default
+
+
+class conf_override:
+    """Temporarily set session settings (restored on exit)."""
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark = spark
+        self.settings = settings
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
