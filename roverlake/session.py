@@ -69,9 +69,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def plain_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths are returned as given."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder (not created)."""
-    root = ensure_checkpoint_dir(spark)
+    root = plain_path(ensure_checkpoint_dir(spark))
     return os.path.join(root, f"roverlake-{label}-{uuid.uuid4().hex[:12]}")
 
 

@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from roverlake.session import plain_path
+
 
 def write_atomic(root: str, rel_path: str, payload: bytes) -> int:
-    target = os.path.join(root, rel_path)
+    target = os.path.join(plain_path(root), rel_path)
     os.makedirs(os.path.dirname(target), exist_ok=True)
     tmp = f"{target}.{uuid.uuid4().hex}.tmp"
     with open(tmp, "wb") as fh:
