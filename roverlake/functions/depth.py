@@ -11,6 +11,8 @@ frame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,18 +65,43 @@ def nan_aware_max(c: str, nan_count: str) -> Column:
     return F.when(F.col(nan_count) > 0, F.lit(float("nan"))).otherwise(F.array_max(F.col(c)))
 
 
-def replace_infinities(c: str, fill: str) -> Column:
-    """Both infinities replaced by the value of column ``fill``."""
-    return F.transform(c, lambda x: F.when(F.abs(x) == _inf(), F.col(fill)).otherwise(x))
-
-
-def normalized(c: str, lo: str, hi: str, nan_count: str) -> Column:
-    """(x - lo) / (hi - lo) per value; all NaN when the list holds a NaN,
-    all null when hi equals lo."""
-    return F.transform(c, lambda x: (
-        F.when(F.col(nan_count) > 0, F.lit(float("nan")))
-        .when(F.col(hi) == F.col(lo), F.lit(None).cast("double"))
-        .otherwise((x - F.col(lo)) / (F.col(hi) - F.col(lo)))))
+def bind(body: Callable[[Column], Column], **values: Column) -> Column:
+    """Evaluate ``values`` once per row and pass them to ``body`` as the
+    fields of one struct.
+
+    A per-element lambda that reads a per-frame scalar (a minimum, a
+    maximum) as a column lets the optimizer inline that scalar's whole
+    expression into the lambda when it collapses projections or infers
+    filters, which makes the lambda quadratic in the frame size.  A lambda
+    variable cannot be inlined, so binding the scalar through a one-element
+    list keeps every frame linear.
+    """
+    bound = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
+    return F.element_at(F.transform(bound, body), 1)
+
+
+def inf_replaced(values: Column) -> Column:
+    """Both infinities replaced by the list's largest finite value (null
+    where the list has none); NaN stays."""
+    def body(s: Column) -> Column:
+        return F.transform(s["a"], lambda x: F.when(F.abs(x) == _inf(), s["fmax"]).otherwise(x))
+    return bind(body, a=values, fmax=F.array_max(F.filter(values, is_finite)))
+
+
+def normalized(values: Column) -> Column:
+    """(x - lo) / (hi - lo) per value, lo and hi the list's own extremes;
+    all NaN when the list holds a NaN, all null when hi equals lo."""
+    def scaled(s: Column) -> Column:
+        return F.transform(s["a"], lambda x: (
+            F.when(s["nnan"] > 0, F.lit(float("nan")))
+            .when(s["hi"] == s["lo"], F.lit(None).cast("double"))
+            .otherwise((x - s["lo"]) / (s["hi"] - s["lo"]))))
+
+    def stats(s: Column) -> Column:
+        a = s["a"]
+        return bind(scaled, a=a, lo=F.array_min(a), hi=F.array_max(a),
+                    nnan=F.size(F.filter(a, lambda x: F.isnan(x))))
+    return bind(stats, a=values)
 
 
 def column_times(h: str = "horizontal_size") -> Column:

@@ -72,10 +72,8 @@ def export_depth_preview(frames: DataFrame, out_root: str) -> DataFrame:
     frames go to ``_rejects/depth_preview``."""
     D.rejected_frames(frames).write.mode("overwrite").parquet(
         os.path.join(out_root, "_rejects", "depth_preview"))
-    valid = D.valid_frames(_winners(frames, "depth_frames")).withColumn(
-        "_fmax", DF.finite_max())
-    replaced = valid.withColumn("distances", DF.replace_infinities("distances", "_fmax"))
-    norm = D.normalize(replaced, "distances", "values")
+    norm = D.valid_frames(_winners(frames, "depth_frames")).withColumn(
+        "values", D.preview_values())
     payload = norm.select("path", "run_id", F.col("time.microseconds").alias("t_us"),
                           "vertical_size", "horizontal_size", DF.header_json().alias("header"),
                           "values")
