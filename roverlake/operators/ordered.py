@@ -124,6 +124,16 @@ class RunTable:
         """A table with no more rows than this one (e.g. grouped by run)."""
         return RunTable(df, self.n_rows, self.key)
 
+    def stored_derived(self, df: DataFrame, label: str) -> RunTable:
+        """Like :meth:`derived`, but written to the checkpoint folder first,
+        so that later steps read the stored rows instead of recomputing the
+        aggregates behind them (no second count is needed: the bound is
+        inherited)."""
+        spark = df.sparkSession
+        path = scratch_path(spark, label)
+        df.write.mode("errorifexists").parquet(path)
+        return RunTable(spark.read.parquet(path), self.n_rows, self.key)
+
     def broadcastable(self) -> bool:
         limit = conf_int(self.df.sparkSession, "roverlake.maxBroadcastRows",
                          DEFAULT_MAX_BROADCAST_ROWS)

@@ -176,7 +176,7 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
         cut = _cut_time(stage1, odo, None, "until_s", "log_first_us", "cut_until_us")
         s2 = stage1.df.join(cut, "run_id", "left") \
             .withColumn("origin_us", F.col("log_first_us"))
-    stage2 = stage1.derived(s2)
+    stage2 = stage1.stored_derived(s2, "bounds-start")
     bounds2 = BundleBounds(stage2)
     start = bounds2.start_kept()
 
@@ -190,7 +190,7 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     s3 = (stage2.df.join(last, "run_id", "left").join(cut_from, "run_id", "left")
           .select("run_id", "origin_us", "first_us", "cut_until_us", "until_on",
                   "last_us", "cut_from_us", "n_logged"))
-    return BundleBounds(stage2.derived(s3))
+    return BundleBounds(stage2.stored_derived(s3, "bounds"))
 
 
 def trim_bundle(streams: dict[str, DataFrame], bounds: BundleBounds) -> DataFrame:

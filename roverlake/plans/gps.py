@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from roverlake.operators import gps as G
 from roverlake.operators import kpis as K
 from roverlake.plans.kpis import BUNDLE_DELTAS_SQL
+from roverlake.session import scratch_path
+from roverlake.sinks.files import store_table
 from roverlake.tables import TableSet
 
 
-def gps_odometry_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: odometry KPIs and the GPS distance while RTK_FIXED holds."""
+def gps_odometry_report(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Per run: odometry KPIs and the GPS distance while RTK_FIXED holds.
+
+    The report is stored as Parquet at ``out_path`` (by default a new
+    folder under the checkpoint folder) and the stored table is returned.
+    """
     t = TableSet(spark, root)
-    return K.gps_odometry_report(t.odometry, t.odometry_delta, t.gps_position,
-                                 t.gps_solution, t.rover_runs)
+    report = K.gps_odometry_report(t.odometry, t.odometry_delta, t.gps_position,
+                                   t.gps_solution, t.rover_runs)
+    return store_table(report, out_path or scratch_path(spark, "gps-odometry-report"))
 
 
 def non_fixed_samples(spark: SparkSession, root: str) -> DataFrame:

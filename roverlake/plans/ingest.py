@@ -12,7 +12,8 @@ from roverlake.functions.names import timestamp_from_filename as filename_time
 from roverlake.operators.motion import micros_to_seconds
 from roverlake.operators.ordered import RunTable
 from roverlake.schemas import BUNDLE_STREAMS
-from roverlake.session import scratch_path
+from roverlake.session import scratch_label, scratch_path
+from roverlake.sinks.files import read_if_present, store_table
 from roverlake.sinks.stream_tables import stored_summary, write_stream_table
 from roverlake.sources import log_listing as L
 from roverlake.sources import odometry_json as J
@@ -75,10 +76,28 @@ def ingest_manifest(spark: SparkSession, root: str,
     return L.ingest_manifest(t.log_files, table)
 
 
-def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Listed inputs that have no conversion output yet."""
+def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Listed inputs that had no conversion output, converted once.
+
+    The conversion records are the ``converted`` table plus those this job
+    appended earlier under ``out_dir/_conversions``.  Only the pending
+    inputs are converted (their samples appended to ``out_dir/<table>``),
+    and each conversion is recorded, so a rerun with the same ``out_dir``
+    finds nothing pending.  Returns the inputs that were pending, stored
+    under ``out_dir/_pending``.
+    """
     t = TableSet(spark, root)
-    return L.pending_inputs(t.log_files, t.converted)
+    out = _out(spark, out_dir, "ingest")
+    records = os.path.join(out, "_conversions")
+    done = t.converted.select(*L.TRIPLE)
+    earlier = read_if_present(spark, records)
+    if earlier is not None:
+        done = done.unionByName(earlier.select(*L.TRIPLE))
+    pending_path = os.path.join(out, "_pending", scratch_label())
+    pending = store_table(L.pending_inputs(t.log_files, done), pending_path)
+    L.convert_pending(pending, {n: t[n] for n in L.STREAM_TABLES.values()}, out)
+    L.record_conversions(pending, records)
+    return pending
 
 
 def write_stream_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

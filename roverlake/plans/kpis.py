@@ -15,25 +15,26 @@ from pyspark.sql import functions as F
 
 from roverlake.operators import kpis as K
 from roverlake.operators import motion as M
+from roverlake.session import scratch_path
+from roverlake.sinks.files import store_table
 from roverlake.tables import TableSet
 
 
-def run_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Distance, drive time and speed of every run after its trims."""
-    t = TableSet(spark, root)
-    return K.run_kpis(t.odometry, t.odometry_delta, t.rover_runs)
-
+def run_kpis(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Distance, drive time and speed of every run after its trims.
 
-def write_run_kpis(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Compute the per-run KPI table and store it as Parquet at ``out_path``
-    (replacing an earlier version); returns the stored table."""
-    run_kpis(spark, root).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    The per-run KPI table is stored as Parquet at ``out_path`` (by default
+    a new folder under the checkpoint folder), replacing an earlier
+    version, and the stored table is returned: reports built on it read
+    one small table instead of recomputing the trims.
+    """
+    t = TableSet(spark, root)
+    kpis = K.run_kpis(t.odometry, t.odometry_delta, t.rover_runs)
+    return store_table(kpis, out_path or scratch_path(spark, "run-kpis"))
 
 
 def _kpis_with_mode(spark: SparkSession, root: str) -> DataFrame:
-    t = TableSet(spark, root)
-    return K.with_mode(K.run_kpis(t.odometry, t.odometry_delta, t.rover_runs), t.rover_runs)
+    return K.with_mode(run_kpis(spark, root), TableSet(spark, root).rover_runs)
 
 
 def fleet_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@ joint states and orientations, and the chunk order of their logs."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from roverlake.operators import chunks as C
 from roverlake.operators import depth as D
 from roverlake.operators import samples as S
 from roverlake.schemas import SENSOR_STREAMS
+from roverlake.session import scratch_path
 from roverlake.tables import TableSet
 
 
@@ -18,9 +21,22 @@ def depth_frame_stats(spark: SparkSession, root: str) -> DataFrame:
     return D.depth_frame_stats(TableSet(spark, root).depth_frames)
 
 
-def validate_depth_shape(spark: SparkSession, root: str) -> DataFrame:
-    """Each depth frame's validity and the reason for a rejection."""
-    return D.validate_depth_shape(TableSet(spark, root).depth_frames)
+def validate_depth_shape(spark: SparkSession, root: str, out_dir: str | None = None,
+                         strict: bool = False) -> DataFrame:
+    """Each depth frame's validity and the reason for a rejection.
+
+    Rejected frames are stored with their reason under
+    ``out_dir/_rejects`` (by default a new folder under the checkpoint
+    folder).  In strict mode the job instead fails on the first invalid
+    frame.
+    """
+    frames = TableSet(spark, root).depth_frames
+    if strict:
+        D.require_valid(frames).write.format("noop").mode("overwrite").save()
+    else:
+        out = out_dir or scratch_path(spark, "depth-shape")
+        D.rejected_frames(frames).write.mode("overwrite").parquet(os.path.join(out, "_rejects"))
+    return D.validate_depth_shape(frames)
 
 
 def depth_reshape(spark: SparkSession, root: str) -> DataFrame:

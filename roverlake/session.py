@@ -78,10 +78,15 @@ def plain_path(path: str) -> str:
     return path
 
 
+def scratch_label() -> str:
+    """A new, unique folder name."""
+    return uuid.uuid4().hex[:12]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder (not created)."""
     root = plain_path(ensure_checkpoint_dir(spark))
-    return os.path.join(root, f"roverlake-{label}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(root, f"roverlake-{label}-{scratch_label()}")
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:

@@ -58,6 +58,52 @@ def pending_inputs(listing: DataFrame, converted: DataFrame) -> DataFrame:
     return listed_inputs(listing).join(done, list(TRIPLE), "left_anti")
 
 
+# Stream tables that hold the samples of each known stream.  The nested
+# sensor tables keep the chunk file (``log``) of every sample; the flat
+# bundle tables hold a run's whole stream.
+STREAM_TABLES = {
+    "coyote3_odometry.odometry_samples": "odometry",
+    "coyote3_odometry.odometry_delta_samples": "odometry_delta",
+    "coyote3_imu.gps_solution": "gps_solution",
+    "coyote3_geodesic2cart.local_cartesian_position_out": "gps_position",
+    "velodyne.laser_scans": "depth_frames",
+    "depth_map_converter.pointcloud": "point_clouds",
+    "hbridge_reader.status_samples": "joint_states",
+    "xsens.orientation_samples": "orientations",
+}
+
+
+def stream_table_map(spark: SparkSession) -> DataFrame:
+    """The stream-to-table map as a small table."""
+    return spark.createDataFrame(sorted(STREAM_TABLES.items()), "stream STRING, table STRING")
+
+
+def convert_pending(pending: DataFrame, tables: dict[str, DataFrame], out_root: str) -> None:
+    """Convert only the pending inputs: append the samples of every pending
+    (run, log, stream) to ``out_root/<table>``, partitioned by run.
+
+    Sensor samples are matched on (run, log); a flat stream table has no
+    log column, so a run's rows are converted once when any of its logs of
+    that stream is pending.  The pending list is small next to the samples
+    and is broadcast only after it has been counted.
+    """
+    spark = pending.sparkSession
+    wanted = pending.select(*TRIPLE).join(F.broadcast(stream_table_map(spark)), "stream")
+    for stream, table in sorted(STREAM_TABLES.items()):
+        if table not in tables:
+            continue
+        rows = tables[table]
+        key = ["run_id", "log"] if "log" in rows.columns else ["run_id"]
+        keys = wanted.where(F.col("stream") == stream).select(*key).distinct()
+        side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+        (rows.join(side, key, "left_semi")
+         .write.mode("append").partitionBy("run_id").parquet(f"{out_root}/{table}"))
+
+
+# Largest pending-key list that is broadcast to the sample tables.
+MAX_BROADCAST_KEYS = 200_000
+
+
 def record_conversions(pending: DataFrame, converted_path: str) -> int:
     """Append a conversion record for every pending input to the table at
     ``converted_path`` (Parquet), so that a rerun finds nothing pending.
