@@ -13,7 +13,7 @@ from roverlake.operators.motion import micros_to_seconds
 from roverlake.operators.ordered import RunTable
 from roverlake.schemas import BUNDLE_STREAMS
 from roverlake.session import scratch_label, scratch_path
-from roverlake.sinks.files import read_if_present, store_table
+from roverlake.sinks.files import store_table
 from roverlake.sinks.stream_tables import stored_summary, write_stream_table
 from roverlake.sources import log_listing as L
 from roverlake.sources import odometry_json as J
@@ -89,10 +89,8 @@ def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = Non
     t = TableSet(spark, root)
     out = _out(spark, out_dir, "ingest")
     records = os.path.join(out, "_conversions")
-    done = t.converted.select(*L.TRIPLE)
-    earlier = read_if_present(spark, records)
-    if earlier is not None:
-        done = done.unionByName(earlier.select(*L.TRIPLE))
+    earlier = L.conversion_records(spark, records)
+    done = t.converted.select(*L.TRIPLE).unionByName(earlier.select(*L.TRIPLE))
     pending_path = os.path.join(out, "_pending", scratch_label())
     pending = store_table(L.pending_inputs(t.log_files, done), pending_path)
     L.convert_pending(pending, {n: t[n] for n in L.STREAM_TABLES.values()}, out)

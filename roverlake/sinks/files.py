@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.errors import AnalysisException
 
 from roverlake.session import plain_path
 
@@ -66,13 +65,3 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def read_if_present(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there
-    yet (works for any file system Spark can read)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise

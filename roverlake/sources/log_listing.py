@@ -14,6 +14,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roverlake.schemas import CONVERTED
+
 TRIPLE = ("run_id", "log", "stream")
 
 # Log files and streams a drive-KPI conversion reads, by log base name.
@@ -89,13 +91,15 @@ def convert_pending(pending: DataFrame, tables: dict[str, DataFrame], out_root:
     """
     spark = pending.sparkSession
     wanted = pending.select(*TRIPLE).join(F.broadcast(stream_table_map(spark)), "stream")
+    # Every key list below has at most one row per pending input.
+    small = pending.count() <= MAX_BROADCAST_KEYS
     for stream, table in sorted(STREAM_TABLES.items()):
         if table not in tables:
             continue
         rows = tables[table]
         key = ["run_id", "log"] if "log" in rows.columns else ["run_id"]
         keys = wanted.where(F.col("stream") == stream).select(*key).distinct()
-        side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+        side = F.broadcast(keys) if small else keys
         (rows.join(side, key, "left_semi")
          .write.mode("append").partitionBy("run_id").parquet(f"{out_root}/{table}"))
 
@@ -104,6 +108,13 @@ def convert_pending(pending: DataFrame, tables: dict[str, DataFrame], out_root:
 MAX_BROADCAST_KEYS = 200_000
 
 
+def conversion_records(spark: SparkSession, converted_path: str) -> DataFrame:
+    """The conversion records stored at ``converted_path``; the table is
+    created empty on first use, so a first run reads no records."""
+    spark.createDataFrame([], CONVERTED).write.mode("append").parquet(converted_path)
+    return spark.read.schema(CONVERTED).parquet(converted_path)
+
+
 def record_conversions(pending: DataFrame, converted_path: str) -> int:
     """Append a conversion record for every pending input to the table at
     ``converted_path`` (Parquet), so that a rerun finds nothing pending.
