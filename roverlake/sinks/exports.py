@@ -31,8 +31,8 @@ from roverlake.sinks.files import store_report, write_rows
 RASTER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
 
 
-def _winners(samples: DataFrame, table: str) -> DataFrame:
-    return with_export_paths(samples, table).where(F.col("winner")).drop("winner")
+def _winners(samples: DataFrame, table: str, eligible=None) -> DataFrame:
+    return with_export_paths(samples, table, eligible).where(F.col("winner")).drop("winner")
 
 
 def _raster_bytes(row: dict) -> bytes:
@@ -48,7 +48,7 @@ def export_depth_tiff(frames: DataFrame, out_root: str) -> DataFrame:
     ``_rejects/depth_frames``.  Returns one row per written file."""
     D.rejected_frames(frames).write.mode("overwrite").parquet(
         os.path.join(out_root, "_rejects", "depth_frames"))
-    valid = D.valid_frames(_winners(frames, "depth_frames"))
+    valid = _winners(frames, "depth_frames", DF.shape_reason().isNull())
     payload = valid.select(
         "path", "run_id", F.col("time.microseconds").alias("t_us"), "vertical_size",
         "horizontal_size", "vertical_projection", "horizontal_projection",
@@ -72,7 +72,7 @@ def export_depth_preview(frames: DataFrame, out_root: str) -> DataFrame:
     frames go to ``_rejects/depth_preview``."""
     D.rejected_frames(frames).write.mode("overwrite").parquet(
         os.path.join(out_root, "_rejects", "depth_preview"))
-    norm = D.valid_frames(_winners(frames, "depth_frames")).withColumn(
+    norm = _winners(frames, "depth_frames", DF.shape_reason().isNull()).withColumn(
         "values", D.preview_values())
     payload = norm.select("path", "run_id", F.col("time.microseconds").alias("t_us"),
                           "vertical_size", "horizontal_size", DF.header_json().alias("header"),
@@ -128,13 +128,13 @@ def export_joint_json(joints: DataFrame, out_root: str) -> DataFrame:
     path.  Returns one row per written path and joint."""
     win = _winners(joints, "joint_states").withColumn("joints", joint_record_map(joints))
     payload = win.select("path", F.to_json("joints", {"ignoreNullFields": "false"}).alias("text"))
-    written = store_report(
+    store_report(
         write_rows(payload, out_root, _text_bytes, "path STRING, n_bytes BIGINT",
                    lambda row, n: {"path": row["path"], "n_bytes": n}),
         os.path.join(out_root, "_report", "joint_states"))
-    rows = win.select("path", F.explode("joints").alias("joint", "s")) \
+    # Every winner has been written (a failed write fails the job).
+    return win.select("path", F.explode("joints").alias("joint", "s")) \
         .select("path", "joint", "s.position", "s.speed", "s.effort")
-    return rows.join(written.select("path"), "path", "left_semi")
 
 
 def export_orientation_json(orientations: DataFrame, out_root: str) -> DataFrame:
@@ -144,14 +144,14 @@ def export_orientation_json(orientations: DataFrame, out_root: str) -> DataFrame
     win = _winners(fixed, "orientations")
     payload = win.select("path", F.to_json(F.struct("time", "orientation", "position"),
                                            {"ignoreNullFields": "false"}).alias("text"))
-    written = store_report(
+    store_report(
         write_rows(payload, out_root, _text_bytes, "path STRING, n_bytes BIGINT",
                    lambda row, n: {"path": row["path"], "n_bytes": n}),
         os.path.join(out_root, "_report", "orientations"))
-    rows = win.select("path", F.col("time.microseconds").alias("t_us"),
+    # Every winner has been written (a failed write fails the job).
+    return win.select("path", F.col("time.microseconds").alias("t_us"),
                       F.col("orientation.re").alias("re"), F.col("orientation.im").alias("im"),
                       F.col("position.data").alias("position"))
-    return rows.join(written.select("path"), "path", "left_semi")
 
 
 def header_text(fields: dict) -> str:

@@ -56,7 +56,9 @@ def listed_inputs(listing: DataFrame) -> DataFrame:
 
 def pending_inputs(listing: DataFrame, converted: DataFrame) -> DataFrame:
     """Listed triples without any conversion output (no staleness check)."""
-    done = converted.select(*TRIPLE)
+    # Repeated conversions of one input are collapsed first (map-side), so
+    # an input converted many times does not load one join task.
+    done = converted.select(*TRIPLE).distinct()
     return listed_inputs(listing).join(done, list(TRIPLE), "left_anti")
 
 
