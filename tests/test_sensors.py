@@ -3,6 +3,7 @@ clouds and pose file names."""
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -165,3 +166,27 @@ def test_cloud_export_names_folder_after_first_sample_even_if_empty(spark, out_d
 def test_timestamp_from_filename(spark, name, t):
     df = spark.createDataFrame([(name,)], "file_name STRING")
     assert df.select(timestamp_from_filename(F.col("file_name"))).collect()[0][0] == t
+
+
+def test_joint_json_files_hold_one_object_per_path(spark, out_dir):
+    e = [{"position": math.nan, "speed": INF, "effort": 1.0},
+         {"position": 2.0, "speed": 0.0, "effort": 0.0}]
+    rows = [("r", "hb.log", 0, {"microseconds": 7}, ["a", "b"], e),
+            # Same time as the first sample: the higher seq wins the path.
+            ("r", "hb.log", 1, {"microseconds": 7}, ["c"], e[:1])]
+    joints = spark.createDataFrame(rows, S.JOINT_STATES)
+    report = X.export_joint_json(joints, out_dir).collect()
+    assert {(r.path, r.joint) for r in report} == {("r/joints_state_7/joints_state_7.json", "c")}
+    text = open(os.path.join(out_dir, "r/joints_state_7/joints_state_7.json")).read()
+    assert json.loads(text.replace('"Infinity"', '"inf"')) == \
+        {"c": {"position": None, "speed": "inf", "effort": 1.0}}
+
+
+def test_orientation_json_keeps_nulls_as_fields(spark, out_dir):
+    rows = [("r", "x.log", 0, {"microseconds": 3}, {"re": math.nan, "im": [math.nan, 1.0, 2.0]},
+             None)]
+    samples = spark.createDataFrame(rows, S.ORIENTATIONS)
+    X.export_orientation_json(samples, out_dir).collect()
+    doc = json.load(open(os.path.join(out_dir, "r/orientation_sample_3/orientation_sample_3.json")))
+    assert doc == {"time": {"microseconds": 3}, "orientation": {"re": None, "im": [None, 1.0, 2.0]},
+                   "position": None}
