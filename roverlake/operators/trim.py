@@ -145,10 +145,13 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     dv_deltas = derived_deltas(odo)
 
     # Stage 1: first odometry time, first movement (logged or derived), config.
-    firsts = odo.groupBy("run_id").agg(first_by_seq("t_us").alias("log_first_us"))
+    # Derived deltas have one row per odometry row, so the first odometry
+    # time comes from the same grouped pass as the first derived movement.
     lg = _movement_aggs(lg_deltas, "_l").select("run_id", "n_rows_l", "first_us_l")
-    dv = _movement_aggs(dv_deltas, "_d").select("run_id", "first_us_d")
-    base = firsts.join(lg, "run_id", "left").join(dv, "run_id", "left")
+    dv = dv_deltas.groupBy("run_id").agg(
+        first_by_seq("t_us").alias("log_first_us"),
+        F.min_by("t_us", F.when(is_moving(), F.col("seq"))).alias("first_us_d"))
+    base = dv.join(lg, "run_id", "left")
     if runs is not None:
         cfg = runs.select("run_id", "until_s", "from_s").dropDuplicates(["run_id"])
         base = base.join(cfg, "run_id", "left")
