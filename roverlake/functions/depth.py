@@ -126,7 +126,8 @@ def channel(values: str, k: int) -> Column:
 
 
 def header_json() -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in HEADER_FIELDS]))
+    """The frame's JSON header; every key is present, null values included."""
+    return F.to_json(F.struct(*[F.col(c) for c in HEADER_FIELDS]), {"ignoreNullFields": "false"})
 
 
 HEADER_SCHEMA = ("vertical_projection STRING, horizontal_projection STRING, "

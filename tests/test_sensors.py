@@ -190,3 +190,17 @@ def test_orientation_json_keeps_nulls_as_fields(spark, out_dir):
     doc = json.load(open(os.path.join(out_dir, "r/orientation_sample_3/orientation_sample_3.json")))
     assert doc == {"time": {"microseconds": 3}, "orientation": {"re": None, "im": [None, 1.0, 2.0]},
                    "position": None}
+
+
+def test_depth_header_parses_back_to_the_frame_fields(spark, data_root):
+    from roverlake.plans import sensors
+    root = os.path.join(data_root, "odd")
+    meta = sensors.depth_metadata(spark, root).alias("m")
+    frames = spark.read.parquet(os.path.join(root, "depth_frames.parquet")).alias("f")
+    joined = meta.join(frames, ["run_id", "log", "seq"])
+    fields = ["vertical_projection", "horizontal_projection", "vertical_interval",
+              "horizontal_interval", "vertical_size", "horizontal_size"]
+    rows = joined.select(*[F.col(f"m.{c}").eqNullSafe(F.col(f"f.{c}")).alias(c) for c in fields],
+                         F.col("m.header")).collect()
+    assert rows and all(all(r[c] for c in fields) for r in rows)
+    assert all(set(json.loads(r.header)) == set(fields) for r in rows)
