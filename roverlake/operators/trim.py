@@ -142,16 +142,21 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     """
     odo = odometry.select("run_id", "seq", "t_us", "x")
     lg_deltas = logged.select("run_id", "seq", "t_us", "dx")
-    dv_deltas = derived_deltas(odo)
+
+    # Stage 0: runs with logged deltas (one row each, stored and counted).
+    # Deltas are derived from odometry only for the other runs, so runs
+    # that log deltas never go through the ordered window.
+    lg = RunTable.materialize(
+        _movement_aggs(lg_deltas, "_l").select("run_id", "n_rows_l", "first_us_l"),
+        "logged-movement")
+    unlogged = (lg.attach(odo, how="left").where(F.col("n_rows_l").isNull())
+                .select(*odo.columns))
 
     # Stage 1: first odometry time, first movement (logged or derived), config.
-    # Derived deltas have one row per odometry row, so the first odometry
-    # time comes from the same grouped pass as the first derived movement.
-    lg = _movement_aggs(lg_deltas, "_l").select("run_id", "n_rows_l", "first_us_l")
-    dv = dv_deltas.groupBy("run_id").agg(
-        first_by_seq("t_us").alias("log_first_us"),
+    firsts = odo.groupBy("run_id").agg(first_by_seq("t_us").alias("log_first_us"))
+    dv = derived_deltas(unlogged).groupBy("run_id").agg(
         F.min_by("t_us", F.when(is_moving(), F.col("seq"))).alias("first_us_d"))
-    base = dv.join(lg, "run_id", "left")
+    base = lg.attach(firsts, how="left").join(dv, "run_id", "left")
     if runs is not None:
         cfg = runs.select("run_id", "until_s", "from_s").dropDuplicates(["run_id"])
         base = base.join(cfg, "run_id", "left")
@@ -184,8 +189,9 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     start = bounds2.start_kept()
 
     # Stage 3: last movement and end cut, both among start-kept rows.
-    moving_logged = (stage2.attach(lg_deltas).where(F.col("n_logged") > 0))
-    moving_derived = (stage2.attach(dv_deltas).where(F.col("n_logged") == 0))
+    moving_logged = stage2.attach(lg_deltas).where(F.col("n_logged") > 0)
+    unlogged2 = stage2.attach(odo).where(F.col("n_logged") == 0).select(*odo.columns)
+    moving_derived = stage2.attach(derived_deltas(unlogged2))
     moving = moving_logged.unionByName(moving_derived)
     last = (moving.where(F.coalesce(start, F.lit(False)) & is_moving())
             .groupBy("run_id").agg(last_by_seq("t_us").alias("last_us")))
