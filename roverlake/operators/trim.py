@@ -63,23 +63,37 @@ def _movement_aggs(deltas: DataFrame, suffix: str) -> DataFrame:
         F.count_if(moving).alias("n_moving" + suffix))
 
 
+def logging_runs(logged: DataFrame) -> RunTable:
+    """Runs with logged delta rows, with their movement aggregates
+    (``n_rows_l``, ``first_us_l``, ``last_us_l``, ``n_moving_l``); stored
+    and counted, one row per run."""
+    return RunTable.materialize(
+        _movement_aggs(logged.select("run_id", "seq", "t_us", "dx"), "_l"), "logged-movement")
+
+
+def unlogged(odometry: DataFrame, logging: RunTable) -> DataFrame:
+    """Odometry rows of runs that log no deltas: only these runs need
+    deltas derived through the ordered window."""
+    cols = odometry.columns
+    return (logging.attach(odometry, how="left").where(F.col("n_rows_l").isNull())
+            .select(*cols))
+
+
 def movement_bounds(odometry: DataFrame, logged: DataFrame) -> DataFrame:
     """Per run with any delta row: times of the lowest-seq and highest-seq
     moving delta and the number of moving deltas.
 
     A run's logged deltas are used when it has any, else deltas derived
     from its odometry.  Storage order decides, so ``first_us`` may exceed
-    ``last_us`` when rows are late.
+    ``last_us`` when rows are late.  The two kinds of run are disjoint, so
+    their rows are simply united.
     """
-    lg = _movement_aggs(logged.select("run_id", "seq", "t_us", "dx"), "_l")
-    dv = _movement_aggs(derived_deltas(odometry), "_d")
-    use_logged = F.coalesce(F.col("n_rows_l"), F.lit(0)) > 0
-    return (lg.join(dv, "run_id", "full")
-            .select("run_id",
-                    *[F.when(use_logged, F.col(c + "_l")).otherwise(F.col(c + "_d")).alias(c)
-                      for c in ("first_us", "last_us")],
-                    F.when(use_logged, F.col("n_moving_l")).otherwise(F.col("n_moving_d"))
-                    .alias("n_moving")))
+    lg = logging_runs(logged)
+    odo = odometry.select("run_id", "seq", "t_us", "x")
+    dv = _movement_aggs(derived_deltas(unlogged(odo, lg)), "_d")
+    cols = ("first_us", "last_us", "n_moving")
+    return (lg.df.select("run_id", *[F.col(c + "_l").alias(c) for c in cols])
+            .unionByName(dv.select("run_id", *[F.col(c + "_d").alias(c) for c in cols])))
 
 
 def cut_active(threshold: str) -> Column:
@@ -146,17 +160,14 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     # Stage 0: runs with logged deltas (one row each, stored and counted).
     # Deltas are derived from odometry only for the other runs, so runs
     # that log deltas never go through the ordered window.
-    lg = RunTable.materialize(
-        _movement_aggs(lg_deltas, "_l").select("run_id", "n_rows_l", "first_us_l"),
-        "logged-movement")
-    unlogged = (lg.attach(odo, how="left").where(F.col("n_rows_l").isNull())
-                .select(*odo.columns))
+    lg = logging_runs(lg_deltas)
 
     # Stage 1: first odometry time, first movement (logged or derived), config.
     firsts = odo.groupBy("run_id").agg(first_by_seq("t_us").alias("log_first_us"))
-    dv = derived_deltas(unlogged).groupBy("run_id").agg(
+    dv = derived_deltas(unlogged(odo, lg)).groupBy("run_id").agg(
         F.min_by("t_us", F.when(is_moving(), F.col("seq"))).alias("first_us_d"))
-    base = lg.attach(firsts, how="left").join(dv, "run_id", "left")
+    base = (lg.derived(lg.df.select("run_id", "n_rows_l", "first_us_l"))
+            .attach(firsts, how="left").join(dv, "run_id", "left"))
     if runs is not None:
         cfg = runs.select("run_id", "until_s", "from_s").dropDuplicates(["run_id"])
         base = base.join(cfg, "run_id", "left")
@@ -190,8 +201,8 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
 
     # Stage 3: last movement and end cut, both among start-kept rows.
     moving_logged = stage2.attach(lg_deltas).where(F.col("n_logged") > 0)
-    unlogged2 = stage2.attach(odo).where(F.col("n_logged") == 0).select(*odo.columns)
-    moving_derived = stage2.attach(derived_deltas(unlogged2))
+    odo_unlogged = stage2.attach(odo).where(F.col("n_logged") == 0).select(*odo.columns)
+    moving_derived = stage2.attach(derived_deltas(odo_unlogged))
     moving = moving_logged.unionByName(moving_derived)
     last = (moving.where(F.coalesce(start, F.lit(False)) & is_moving())
             .groupBy("run_id").agg(last_by_seq("t_us").alias("last_us")))
