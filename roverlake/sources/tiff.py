@@ -58,3 +58,19 @@ def _quote(text: str) -> str:
 
 def header_fields(header: str) -> dict:
     return json.loads(header)
+
+
+def depth_frames_from_tiffs(spark: SparkSession, root: str) -> DataFrame:
+    """Exported three-channel depth TIFFs below ``root`` as a frame table:
+    ``distances`` and ``remissions`` from channels 0 and 1, ``timestamps``
+    from the first raster row of the time channel (each column's time), and
+    the header fields.  Channels are split with built-in expressions."""
+    raw = read_depth_tiffs(spark, root)
+    column_times = F.slice(DF.channel("values", 2), 1, F.col("cols"))
+    return raw.select(
+        "path",
+        DF.channel("values", 0).alias("distances"),
+        DF.channel("values", 1).alias("remissions"),
+        F.transform(column_times, lambda t: F.struct(t.cast("long").alias("microseconds")))
+        .alias("timestamps"),
+        *[F.col("h." + c).alias(c) for c in DF.HEADER_FIELDS])

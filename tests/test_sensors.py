@@ -204,3 +204,18 @@ def test_depth_header_parses_back_to_the_frame_fields(spark, data_root):
                          F.col("m.header")).collect()
     assert rows and all(all(r[c] for c in fields) for r in rows)
     assert all(set(json.loads(r.header)) == set(fields) for r in rows)
+
+
+def test_tiff_scan_gives_back_the_frame(spark, out_dir):
+    from roverlake.session import conf_override
+    from roverlake.sources.tiff import READ_BATCH, depth_frames_from_tiffs
+    X.export_depth_tiff(frame(spark, FRAME, remissions=[0.1, 0.2, 0.3, 0.4, 0.5, 0.6]), out_dir)
+    with conf_override(spark, READ_BATCH):
+        got = depth_frames_from_tiffs(spark, out_dir).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r.path == "r/depth_100/depth_100.tiff"
+    assert r.distances == [1, 2, INF, 3, 5, 4]
+    assert r.remissions == pytest.approx([0.1, 0.2, 0.3, 0.4, 0.5, 0.6])
+    assert [t.microseconds for t in r.timestamps] == [10, 20, 30]
+    assert (r.vertical_size, r.horizontal_size, r.vertical_interval) == (2, 3, [0.0, 1.0])
