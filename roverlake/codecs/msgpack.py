@@ -170,3 +170,93 @@ def _header(n: int, out: bytearray, fix_base, fix_max: int, codes) -> None:
     else:
         out.append(codes[2])
         out += struct.pack(">I", n)
+
+
+def check(blob: bytes) -> None:
+    """Walk one whole value without building it; raise MessagePackError
+    (or UnicodeDecodeError) where ``unpack`` would."""
+    b = memoryview(blob)
+    end = _skip(b, 0)
+    if end != len(b):
+        raise MessagePackError(f"{len(b) - end} trailing bytes")
+
+
+def iter_map_arrays(blob: bytes, wanted=None):
+    """Yield ``(key, index, element)`` for every element of every list in
+    the top-level map of ``blob``, decoding one element at a time; with
+    ``wanted``, other entries are stepped over without being built.
+    Values that are not lists are ignored.  Call :func:`check` first when
+    a malformed file must yield nothing at all."""
+    b = memoryview(blob)
+    n, i = _container_header(b, 0, "map")
+    for _ in range(n):
+        key, i = _decode(b, i)
+        if wanted is not None and key != wanted:
+            i = _skip(b, i)
+            continue
+        if not _is_array(b[i]):
+            i = _skip(b, i)
+            continue
+        m, i = _container_header(b, i, "array")
+        for index in range(m):
+            value, i = _decode(b, i)
+            yield key, index, value
+
+
+def _is_array(t: int) -> bool:
+    return 0x90 <= t <= 0x9F or t in (0xDC, 0xDD)
+
+
+def _container_header(b: memoryview, i: int, kind: str):
+    if i >= len(b):
+        raise MessagePackError("truncated")
+    t = b[i]
+    fix = (0x80, 0x8F) if kind == "map" else (0x90, 0x9F)
+    if fix[0] <= t <= fix[1]:
+        return t & 0x0F, i + 1
+    if t in _LENGTHS and _LENGTHS[t][0] == kind:
+        _, fmt, size = _LENGTHS[t]
+        if i + 1 + size > len(b):
+            raise MessagePackError("truncated")
+        return struct.unpack_from(fmt, b, i + 1)[0], i + 1 + size
+    raise MessagePackError(f"expected a {kind}, found type byte 0x{t:02x}")
+
+
+def _skip(b: memoryview, i: int) -> int:
+    if i >= len(b):
+        raise MessagePackError("truncated")
+    t = b[i]
+    i += 1
+    if t <= 0x7F or t >= 0xE0 or t in (0xC0, 0xC2, 0xC3):
+        return i
+    if 0xA0 <= t <= 0xBF:
+        return _text(b, i, t & 0x1F)[1]
+    if 0x90 <= t <= 0x9F:
+        return _skip_items(b, i, t & 0x0F)
+    if 0x80 <= t <= 0x8F:
+        return _skip_items(b, i, 2 * (t & 0x0F))
+    if t in _FIXED:
+        size = _FIXED[t][1]
+        if i + size > len(b):
+            raise MessagePackError("truncated")
+        return i + size
+    if t in _LENGTHS:
+        kind, fmt, size = _LENGTHS[t]
+        if i + size > len(b):
+            raise MessagePackError("truncated")
+        n = struct.unpack_from(fmt, b, i)[0]
+        i += size
+        if kind == "str":
+            return _text(b, i, n)[1]
+        if kind == "bin":
+            if i + n > len(b):
+                raise MessagePackError("truncated")
+            return i + n
+        return _skip_items(b, i, n if kind == "array" else 2 * n)
+    raise MessagePackError(f"unsupported type byte 0x{t:02x}")
+
+
+def _skip_items(b: memoryview, i: int, n: int) -> int:
+    for _ in range(n):
+        i = _skip(b, i)
+    return i

@@ -6,7 +6,8 @@ read with the binaryFile source, so each file is one input row and the
 files are spread over executors (a single file is limited to 2 GiB and is
 not split; parallelism comes from the number of chunk files).  Each Python
 task decodes its own files and yields typed sample rows in Arrow batches of
-at most ``batch_rows`` rows; nothing passes through the driver.
+at most ``batch_rows`` rows, decoding one sample at a time; nothing passes
+through the driver.
 
 Only the requested stream is kept (every stream when none is named, with a
 ``stream`` column), and an optional range ``[start, end)`` of list
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roverlake.codecs.msgpack import MessagePackError, unpack
+from roverlake.codecs.msgpack import MessagePackError, check, iter_map_arrays
 
 SUFFIX = ".msgpack"
 
@@ -40,14 +41,17 @@ def _names(path: str) -> tuple[str, str]:
     return parts[-2], parts[-1][:-len(SUFFIX)] if parts[-1].endswith(SUFFIX) else parts[-1]
 
 
-def _decoded(content: bytes):
+def _problem(content: bytes) -> str | None:
+    """Why a log file cannot be read, or None.  The file is walked without
+    building its samples, so a bad file yields no rows at all."""
     try:
-        log = unpack(content)
+        check(content)
     except (MessagePackError, UnicodeDecodeError) as err:
-        return None, f"bad_bytes: {err}"
-    if not isinstance(log, dict):
-        return None, "not_a_map"
-    return log, None
+        return f"bad_bytes: {err}"
+    first = content[0] if content else None
+    if first is None or not (0x80 <= first <= 0x8F or first in (0xDE, 0xDF)):
+        return "not_a_map"
+    return None
 
 
 def scan_logs(spark: SparkSession, logs_glob: str, sample_schema: T.StructType,
@@ -64,30 +68,30 @@ def scan_logs(spark: SparkSession, logs_glob: str, sample_schema: T.StructType,
     arrow_schema = to_arrow_schema(out_schema)
     fields = [f.name for f in sample_schema.fields]
 
-    def rows_of(run_id: str, log_name: str, log: dict) -> Iterator[dict]:
-        streams = [stream] if stream is not None else sorted(k for k in log if isinstance(k, str))
-        for name in streams:
-            samples = log.get(name) or []
-            lo = start or 0
-            hi = len(samples) if end is None else min(end, len(samples))
-            for seq in range(lo, hi):
-                s = samples[seq] if isinstance(samples[seq], dict) else {}
-                row = {"run_id": run_id, "log": log_name, "seq": seq}
-                if stream is None:
-                    row["stream"] = name
-                row.update({f: s.get(f) for f in fields})
-                yield row
+    def rows_of(run_id: str, log_name: str, content: bytes) -> Iterator[dict]:
+        # Samples are decoded one at a time, so a large log is never held
+        # as Python objects all at once.
+        for name, seq, sample in iter_map_arrays(content, stream):
+            if not isinstance(name, str) or (start is not None and seq < start):
+                continue
+            if end is not None and seq >= end:
+                continue
+            s = sample if isinstance(sample, dict) else {}
+            row = {"run_id": run_id, "log": log_name, "seq": seq}
+            if stream is None:
+                row["stream"] = name
+            row.update({f: s.get(f) for f in fields})
+            yield row
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
-                log, _ = _decoded(content)
-                if log is None:
+                if _problem(content) is not None:
                     continue
                 run_id, log_name = _names(path)
-                for row in rows_of(run_id, log_name, log):
+                for row in rows_of(run_id, log_name, content):
                     rows.append(row)
                     if len(rows) >= batch_rows:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
@@ -105,16 +109,16 @@ def scan_log_errors(spark: SparkSession, logs_glob: str) -> DataFrame:
                            T.StructField("reason", T.StringType())])
     arrow_schema = to_arrow_schema(schema)
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bad = []
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
-                _, reason = _decoded(content)
+                reason = _problem(content)
                 if reason is not None:
                     run_id, log_name = _names(path)
                     bad.append({"run_id": run_id, "log": log_name, "reason": reason})
             if bad:
                 yield pa.RecordBatch.from_pylist(bad, schema=arrow_schema)
 
-    return _log_files(spark, logs_glob).mapInArrow(check, schema)
+    return _log_files(spark, logs_glob).mapInArrow(report, schema)

@@ -81,3 +81,15 @@ def test_scan_keeps_list_order_stream_and_range(spark, out_dir):
     assert {r.stream for r in every.collect()} == {"imu.samples", "other"}
     errors = [(r.run_id, r.log) for r in scan_log_errors(spark, glob).collect()]
     assert errors == [("run_b", "broken.log")]
+
+
+def test_lazy_walk_matches_full_decode():
+    from roverlake.codecs.msgpack import check, iter_map_arrays
+    value = {"a": [{"x": i, "s": "é" * i} for i in range(40)], "b": [1.5, None], "c": 7}
+    blob = pack(value)
+    check(blob)
+    assert [(k, i, v) for k, i, v in iter_map_arrays(blob)] == \
+        [("a", i, v) for i, v in enumerate(value["a"])] + [("b", 0, 1.5), ("b", 1, None)]
+    assert [v for _, _, v in iter_map_arrays(blob, "b")] == [1.5, None]
+    with pytest.raises(MessagePackError):
+        check(blob[:-1])
