@@ -26,6 +26,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCKS = 4096  # most blocks of one source
 SHARD_WORDS = 50_000_000
+BROADCAST_ROWS = 200_000  # about 30 MB of plan
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -126,22 +127,33 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
              .select("_mix_no", "_mix_block", "pass", (F.col("pass") * F.col("_mix_blocks") + F.col("_mix_rank")).alias("draw"))
              .join(draws, ["_mix_no", "draw"]).groupBy("_mix_no", "_mix_block")
              .agg(F.transform(F.array_sort(F.collect_list(F.struct("pass", "shard"))), lambda x: x["shard"]).alias("_mix_shards")))
-    plan = stored(plan.join(dealt, ["_mix_no", "_mix_block"], "left").select(
-        "source", "source_size", "target", "_mix_no", "_mix_block", "_mix_passes", "_mix_part", "_mix_open",
-        F.coalesce("_mix_shards", F.expr("cast(array() AS array<bigint>)")).alias("_mix_shards")), "mix-plan")
-    # Plan rows per source are bounded, so the larger side is not broadcast.
-    joined = sized.join(plan.withColumnRenamed("source", "_mix_source"),
-                        F.col("source").eqNullSafe(F.col("_mix_source")) & (sized["_mix_block"] == plan["_mix_block"])).drop(plan["_mix_block"])
-    whole = joined.where("_mix_part <> 1").withColumn("repeats", F.col("_mix_passes") + (F.col("_mix_part") == 2).cast("int"))
-    # One block of each source at most is taken in part.
-    order = W.partitionBy("_mix_no").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
-    upto = F.sum("size").over(order.rowsBetween(W.unboundedPreceding, 0))
-    cut = joined.where("_mix_part = 1").withColumn("repeats", F.col("_mix_passes") + (upto - F.col("size") / 2 <= F.col("_mix_open")).cast("int"))
-    return whole.unionByName(cut).select(
+    plan = plan.join(dealt, ["_mix_no", "_mix_block"], "left").select(
+        "source", "source_size", "target", "_mix_block", "_mix_passes", "_mix_part", "_mix_open",
+        F.coalesce("_mix_shards", F.expr("cast(array() AS array<bigint>)")).alias("_mix_shards"))
+    plan = stored(plan.withColumnRenamed("source", "_mix_source"), "mix-plan")
+    # One block of each source at most is taken in part, up to the document
+    # whose middle is nearest to the words still missing.
+    place = F.struct(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    upto = F.sum("size").over(W.partitionBy("_mix_source").orderBy("place").rowsBetween(W.unboundedPreceding, 0))
+    last = (_planned(sized.select("doc_id", "source", "size", "_mix_block"), plan.where("_mix_part = 1"))
+            .withColumn("place", place).withColumn("upto", upto).where(F.col("upto") - F.col("size") / 2 <= F.col("_mix_open"))
+            .groupBy("_mix_source", "_mix_block").agg(F.max("place").alias("_mix_last")))
+    last = last.select(F.col("_mix_source").alias("_of"), F.col("_mix_block").alias("_in"), "_mix_last")
+    plan = stored(plan.join(last, F.col("_mix_source").eqNullSafe(F.col("_of")) & (F.col("_mix_block") == F.col("_in")), "left").drop("_of", "_in"), "mix-plan")
+    more = (F.col("_mix_part") == 2) | (F.col("_mix_part") == 1) & F.coalesce(place <= F.col("_mix_last"), F.lit(False))
+    return _planned(sized, plan).withColumn("repeats", F.col("_mix_passes") + more.cast("int")).select(
         "doc_id", "source", *others, "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"),
         F.slice("_mix_shards", F.lit(1), F.col("repeats").cast("int")).alias("shards"))
 
 
+def _planned(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Documents with the plan of their block.  A plan of few rows goes to
+    every task, so that texts are not shuffled for it."""
+    small = plan.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return sized.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("_mix_source")) & (
+        sized["_mix_block"] == plan["_mix_block"])).drop(plan["_mix_block"])
+
+
 def mixed_documents(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per repeat, grouped by
     shard and shuffled within it."""
