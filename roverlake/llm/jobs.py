@@ -14,6 +14,11 @@ from roverlake.llm.byte_bpe import encode_documents
 from roverlake.llm.jaccard_join import jaccard_components
 from roverlake.llm.language import held_out, identify_languages, labelled_sample, train
 from roverlake.llm.mixing import mix_sources
+from roverlake.llm.repeated_passages import remove_repeated_passages
+from roverlake.llm.secrets import find_secrets
+from roverlake.llm.term_fingerprints import compare_with_edits
+from roverlake.llm.token_files import read_token_files, write_token_files
+from roverlake.session import scratch_path
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +57,26 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     found = identify_languages(docs.select("doc_id", "text"), train(*labelled_sample(docs)))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's ids to token files in a new folder under the
+    checkpoint folder, and list what the files hold."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(documents(spark, root), tokenizer_file("word_bpe_49k.json").decode(), path)
+    return read_token_files(spark, path)
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, by position."""
+    return find_secrets(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return remove_repeated_passages(documents(spark, root))
+
+
+def term_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it."""
+    return compare_with_edits(documents(spark, root))

@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64, at least ``n``."""
     if len(_POWERS.get("up", ())) < n:
         size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
@@ -84,7 +84,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     closes = solid.copy()
     closes[:-1] &= ~solid[1:] | breaks[1:-1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    up, down = _powers(len(text) + 1)
+    up, down = powers(len(text) + 1)
     running = np.empty(len(text) + 1, dtype=np.uint64)
     running[0] = 0
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=running[1:])
