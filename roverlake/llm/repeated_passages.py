@@ -1,8 +1,9 @@
 """Passages that repeat across documents, removed byte by byte.
 
-Every string of ``length`` bytes has an anchor: the least hash among the short
-strings inside it.  Equal strings have equal anchors, so only stretches of text
-whose anchor occurs in two or more documents can hold a repeated string.
+Every string of ``length`` bytes has an anchor: around the short string in it
+that hashes lowest, some 30 bytes to the side where there is more room.  Equal
+strings have equal anchors, so only stretches of text whose anchor occurs in two
+or more documents can hold a repeated string.
 Those stretches, each different one once, are dealt to shards by anchor.  A
 shard sorts all suffixes of its stretches by induction; neighbours with a
 common prefix of ``length`` bytes are one repeated string, and the first
@@ -25,7 +26,8 @@ from roverlake.llm.suffix_arrays import shares_prefix, suffix_array
 from roverlake.llm.words import mix, powers, slices, text_buffers
 
 LENGTH = 50
-GRAM = 20
+GRAM = 12
+_PLACE = np.uint64((1 << 30) - 1)
 SHARD_BYTES = 4 << 20
 LAST = (1 << 63) - 1  # the order of documents without an id
 
@@ -43,13 +45,18 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
         up, down = powers(len(text) + 1)
         running = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=running[1:])
-        least = mix((running[gram:] - running[:-gram]) * down[:len(text) - gram + 1])
+        # Hash and place in one number: the least one names the leftmost place.
+        least = mix((running[gram:] - running[:-gram]) * down[:len(text) - gram + 1]) & ~_PLACE
+        least |= np.arange(len(least), dtype=np.uint64)
         wide, span = 1, length - gram + 1
         while wide * 2 <= span:
             least = np.minimum(least[:-wide], least[wide:])
             wide *= 2
         if span > wide:
             least = np.minimum(least[:-(span - wide)], least[span - wide:])
+        side = (length - gram) // 2
+        least = (least & _PLACE).astype(np.int64)
+        least -= np.where(least - np.arange(count) > side, side, 0)  # where the anchor starts
         starts = offsets[first:last] - begin
         row = np.zeros(count, dtype=np.int64)
         np.add.at(row, starts[(starts > 0) & (starts < count)], 1)
@@ -62,7 +69,8 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
         closes = whole.copy()
         closes[:-1] &= (least[1:] != least[:-1]) | ~whole[1:] | (row[1:] != row[:-1])
         b = np.flatnonzero(closes)
-        yield row[a] + first, least[a], a - starts[row[a]], b - starts[row[a]], a + begin
+        anchor = mix((running[least[a] + gram + side] - running[least[a]]) * down[least[a]])
+        yield row[a] + first, anchor, a - starts[row[a]], b - starts[row[a]], a + begin
 
 
 def _shared_anchors(texts: DataFrame, length: int, gram: int) -> DataFrame:
