@@ -4,7 +4,7 @@ Words are the runs of bytes other than ASCII white space, with A-Z lowered.
 A word's 64-bit hash is a polynomial over its bytes (taken from one running
 sum over the buffer, so no Python loop runs per word), mixed afterwards; a
 shingle's hash combines the hashes of its words in order.  Texts are handled
-in slices of a few megabytes, so memory does not grow with the batch.
+in slices of a few hundred kilobytes, so memory does not grow with the batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
