@@ -24,7 +24,7 @@ def _inf() -> Column:
 
 
 def _size(c: str) -> Column:
-    return F.coalesce(F.size(F.col(c)), F.lit(-1))
+    return F.coalesce(F.array_size(F.col(c)), F.lit(-1))
 
 
 def is_finite(x: Column) -> Column:
@@ -33,7 +33,8 @@ def is_finite(x: Column) -> Column:
 
 def shape_reason(check_finite: bool = True) -> Column:
     """First failing check of a frame's raster shape, or null when valid."""
-    v, h = F.col("vertical_size"), F.col("horizontal_size")
+    # As long numbers: a corrupt header may name sizes whose product passes an int.
+    v, h = F.col("vertical_size").cast("long"), F.col("horizontal_size").cast("long")
     reason = (F.when(v.isNull() | h.isNull() | (v <= 0) | (h <= 0), F.lit("bad_size"))
               .when(_size("distances") != v * h, F.lit("distances"))
               .when(_size("remissions") != v * h, F.lit("remissions"))
@@ -44,11 +45,11 @@ def shape_reason(check_finite: bool = True) -> Column:
 
 
 def n_infinite(c: str = "distances") -> Column:
-    return F.coalesce(F.size(F.filter(c, lambda x: F.abs(x) == _inf())), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(c, lambda x: F.abs(x) == _inf())), F.lit(0))
 
 
 def n_nan(c: str = "distances") -> Column:
-    return F.coalesce(F.size(F.filter(c, lambda x: F.isnan(x))), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(c, lambda x: F.isnan(x))), F.lit(0))
 
 
 def finite_max(c: str = "distances") -> Column:

@@ -27,7 +27,8 @@ def joint_record_map(joints: DataFrame):
     elem_type = joints.schema["elements"].dataType.elementType
     entries = F.transform(joint_entries(), lambda p: F.struct(
         p["name"].alias("key"), nan_to_null(p["element"], elem_type).alias("value")))
-    return F.map_from_entries(entries)
+    # A joint without a name has no place in the object.
+    return F.map_from_entries(F.filter(entries, lambda e: e["key"].isNotNull()))
 
 
 def nan_to_null_records(joints: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roverlake.functions.names import timestamp_from_filename as filename_time
 from roverlake.operators.motion import micros_to_seconds
 from roverlake.operators.ordered import RunTable
-from roverlake.schemas import BUNDLE_STREAMS
+from roverlake.schemas import BUNDLE_STREAMS, TABLES
 from roverlake.session import scratch_label, scratch_path
 from roverlake.sinks.files import store_table
 from roverlake.sinks.stream_tables import stored_summary, write_stream_table
@@ -72,7 +72,7 @@ def ingest_manifest(spark: SparkSession, root: str,
                     manifest: dict[str, list[str]] | None = None) -> DataFrame:
     """Listed (run, log, stream) inputs named by a manifest."""
     t = TableSet(spark, root)
-    table = L.manifest_table(spark, manifest or L.DEFAULT_MANIFEST)
+    table = L.manifest_table(spark, L.DEFAULT_MANIFEST if manifest is None else manifest)
     return L.ingest_manifest(t.log_files, table)
 
 
@@ -80,10 +80,11 @@ def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = Non
     """Listed inputs that had no conversion output, converted once.
 
     The conversion records are the ``converted`` table plus those this job
-    appended earlier under ``out_dir/_conversions``.  Only the pending
-    inputs are converted (their samples appended to ``out_dir/<table>``),
-    and each conversion is recorded, so a rerun with the same ``out_dir``
-    finds nothing pending.  Returns the inputs that were pending, stored
+    appended earlier under ``out_dir/_conversions``.  Only the samples of
+    pending inputs are converted, into ``out_dir/<table>`` by run and log, and
+    each conversion is recorded with the rows it wrote, so a rerun with the
+    same ``out_dir`` finds nothing pending.  Inputs without samples are named
+    with a reason under ``out_dir/_without_samples``.  Returns the inputs that were pending, stored
     under ``out_dir/_pending``.
     """
     t = TableSet(spark, root)
@@ -93,8 +94,8 @@ def ingest_incremental(spark: SparkSession, root: str, out_dir: str | None = Non
     done = t.converted.select(*L.TRIPLE).unionByName(earlier.select(*L.TRIPLE))
     pending_path = os.path.join(out, "_pending", scratch_label())
     pending = store_table(L.pending_inputs(t.log_files, done), pending_path)
-    L.convert_pending(pending, {n: t[n] for n in L.STREAM_TABLES.values()}, out)
-    L.record_conversions(pending, records)
+    written = L.convert_pending(pending, t.log_files, {n: t[n] for n in L.STREAM_TABLES.values()}, out)
+    L.record_conversions(pending, written, records, os.path.join(out, "_without_samples"))
     return pending
 
 
@@ -107,7 +108,7 @@ def write_stream_tables(spark: SparkSession, root: str, out_dir: str | None = No
     report = None
     for name in BUNDLE_STREAMS:
         path = write_stream_table(t[name], out, name)
-        part = stored_summary(spark.read.parquet(path), name)
+        part = stored_summary(spark.read.schema(TABLES[name]).parquet(path), name)
         report = part if report is None else report.unionByName(part)
     return report
 

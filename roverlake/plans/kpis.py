@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from roverlake.operators import kpis as K
 from roverlake.operators import motion as M
 from roverlake.session import scratch_path
+from roverlake.plans.ingest import scan_odometry_json
+from roverlake.schemas import TABLES
 from roverlake.sinks.files import store_table
 from roverlake.tables import TableSet
 
@@ -33,6 +35,18 @@ def run_kpis(spark: SparkSession, root: str, out_path: str | None = None) -> Dat
     return store_table(kpis, out_path or scratch_path(spark, "run-kpis"))
 
 
+def json_run_kpis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distance, drive time and speed of every JSON-logged run after its
+    trims: accepted poses stand in for odometry, and a pose moves if its x
+    exceeds the one before.  Rejected pose files and the KPI table are stored
+    under ``out_dir``."""
+    out = out_dir or scratch_path(spark, "json-kpis")
+    poses = scan_odometry_json(spark, root, out).select("run_id", "seq", "t_us", "x", "y", "z")
+    poses = store_table(poses, f"{out}/poses")  # the trims read them several times
+    no_deltas = spark.createDataFrame([], TABLES["odometry_delta"])
+    return store_table(K.run_kpis(poses, no_deltas, TableSet(spark, root).rover_runs), f"{out}/kpis")
+
+
 def _kpis_with_mode(spark: SparkSession, root: str) -> DataFrame:
     return K.with_mode(run_kpis(spark, root), TableSet(spark, root).rover_runs)
 

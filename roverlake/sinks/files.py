@@ -11,22 +11,37 @@ file, never a partial one.  Nothing passes through the driver.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from roverlake.session import plain_path
 
 
+def file_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path's scheme names, and the path within it.
+    A scheme that cannot be written to is an error, never a local folder."""
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", root) or root.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.abspath(plain_path(root))
+    try:
+        return fs.FileSystem.from_uri(root)
+    except (pa.ArrowException, OSError) as e:
+        raise ValueError(f"files cannot be exported to {root}: {e}") from e
+
+
 def write_atomic(root: str, rel_path: str, payload: bytes) -> int:
-    target = os.path.join(plain_path(root), rel_path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    store, base = file_store(root)
+    target = f"{base}/{rel_path}"
+    store.create_dir(os.path.dirname(target), recursive=True)
     tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-    with open(tmp, "wb") as fh:
+    with store.open_output_stream(tmp) as fh:
         fh.write(payload)
-    os.replace(tmp, target)
+    store.move(tmp, target)
     return len(payload)
 
 
@@ -40,6 +55,8 @@ def write_rows(df: DataFrame, root: str, encode: Callable[[dict], bytes],
     a whole raster.
     """
 
+    file_store(root)  # fails here, before any task runs
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []

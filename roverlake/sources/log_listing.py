@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roverlake.schemas import CONVERTED
@@ -82,29 +82,57 @@ def stream_table_map(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(STREAM_TABLES.items()), "stream STRING, table STRING")
 
 
-def convert_pending(pending: DataFrame, tables: dict[str, DataFrame], out_root: str) -> None:
-    """Convert only the pending inputs: append the samples of every pending
-    (run, log, stream) to ``out_root/<table>``, partitioned by run.
+def sample_ranges(listing: DataFrame) -> DataFrame:
+    """Where each log's samples lie in its run's stream: positions ``first``
+    up to ``until`` (exclusive), from the listed counts of the logs before it
+    in chunk order.  The last log also holds what the listing did not count."""
+    order = Window.partitionBy("run_id", "stream").orderBy("chunk_no", "log")
+    before = F.coalesce(F.sum("n_samples").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (listed_inputs(listing).withColumn("first", before)
+            .withColumn("until", F.coalesce(F.lead("first").over(order), F.lit((1 << 63) - 1)))
+            .select(*TRIPLE, "first", "until"))
 
-    Sensor samples are matched on (run, log); a flat stream table has no
-    log column, so a run's rows are converted once when any of its logs of
-    that stream is pending.  The pending list is small next to the samples
-    and is broadcast only after it has been counted.
+
+def convert_pending(pending: DataFrame, listing: DataFrame, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Store the samples of every pending input under ``out_root/<table>``,
+    one partition per run and log; returns the rows written per input.
+
+    Sensor tables name the log of each sample.  In a flat stream table a log's
+    samples are found by position (:func:`sample_ranges`).  A log's partition
+    is replaced as a whole, so a retry adds nothing; rows that an earlier
+    conversion stored under another log (the last one listed then) stay there.
     """
     spark = pending.sparkSession
-    wanted = pending.select(*TRIPLE).join(F.broadcast(stream_table_map(spark)), "stream")
-    # Every key list below has at most one row per pending input.
     small = pending.count() <= MAX_BROADCAST_KEYS
+    ranges = pending.select(*TRIPLE).join(sample_ranges(listing), list(TRIPLE))
+    written = spark.createDataFrame([], "run_id STRING, log STRING, stream STRING, n_rows BIGINT")
     for stream, table in sorted(STREAM_TABLES.items()):
         if table not in tables:
             continue
-        rows = tables[table]
-        key = ["run_id", "log"] if "log" in rows.columns else ["run_id"]
-        keys = wanted.where(F.col("stream") == stream).select(*key).distinct()
+        rows, path = tables[table], f"{out_root}/{table}"
+        keys = ranges.where(F.col("stream") == stream).drop("stream")
         side = F.broadcast(keys) if small else keys
-        (rows.join(side, key, "left_semi")
-         .write.mode("append").partitionBy("run_id").parquet(f"{out_root}/{table}"))
-
+        if "log" in rows.columns:
+            found = rows.join(side.drop("first", "until"), ["run_id", "log"], "left_semi")
+            schema = rows.schema
+        else:
+            found = rows.join(side, "run_id").where("seq >= first AND seq < until").drop("first", "until")
+            schema = found.schema
+            # An empty write makes the table on first use.
+            spark.createDataFrame([], schema).write.mode("append").partitionBy("run_id", "log").parquet(path)
+            earlier = spark.read.schema(schema).parquet(path).select("run_id", "seq", F.col("log").alias("stored_log"))
+            found = found.join(earlier, (found["run_id"] == earlier["run_id"]) & (found["seq"] == earlier["seq"])
+                               & (found["log"] != earlier["stored_log"]), "left_anti")
+        # Few files per log, and no log in one task only.
+        found = found.repartition("run_id", "log", F.expr(f"seq div {ROWS_PER_FILE}"))
+        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "log").parquet(path))
+        stored = spark.read.schema(schema).parquet(path).join(side.select("run_id", "log"), ["run_id", "log"], "left_semi")
+        written = written.unionByName(stored.groupBy("run_id", "log").agg(F.count("*").alias("n_rows")).withColumn("stream", F.lit(stream)))
+    return written
+
+
+ROWS_PER_FILE = 1 << 20
 
 # Largest pending-key list that is broadcast to the sample tables.
 MAX_BROADCAST_KEYS = 200_000
@@ -117,13 +145,12 @@ def conversion_records(spark: SparkSession, converted_path: str) -> DataFrame:
     return spark.read.schema(CONVERTED).parquet(converted_path)
 
 
-def record_conversions(pending: DataFrame, converted_path: str) -> int:
-    """Append a conversion record for every pending input to the table at
-    ``converted_path`` (Parquet), so that a rerun finds nothing pending.
-    Returns the number of records written."""
+def record_conversions(pending: DataFrame, written: DataFrame, converted_path: str, without_path: str) -> None:
+    """Append a conversion record for every pending input, with the rows
+    really written, so that a rerun finds nothing pending.  Inputs that had no
+    samples are recorded with 0 rows and named with a reason."""
     now_us = int(time.time() * 1_000_000)
-    records = pending.select(*TRIPLE, F.lit(now_us).cast("long").alias("converted_us"),
-                             F.col("n_samples").alias("n_rows"))
-    records.write.mode("append").parquet(converted_path)
-    return pending.sparkSession.read.parquet(converted_path) \
-        .where(F.col("converted_us") == now_us).count()
+    told = pending.select(*TRIPLE).join(written, list(TRIPLE), "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    reason = F.when(F.col("stream").isin(*STREAM_TABLES), "no_samples").otherwise("no_table")
+    told.where("n_rows = 0").select(*TRIPLE, reason.alias("reason")).write.mode("append").parquet(without_path)
+    told.select(*TRIPLE, F.lit(now_us).cast("long").alias("converted_us"), "n_rows").write.mode("append").parquet(converted_path)

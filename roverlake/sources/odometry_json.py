@@ -13,8 +13,11 @@ pose files or :func:`read_pose_files` over a folder of runs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roverlake.functions.names import timestamp_from_filename
 from roverlake.operators.ordered import dense_positions
@@ -28,9 +31,10 @@ POSE_BUCKET_US = 1 << 30
 def read_pose_files(spark: SparkSession, runs_glob: str) -> DataFrame:
     """Pose files of run folders as (run_id, file_name, body).
 
-    ``runs_glob`` names the run folders, e.g. ``/data/logs/*/odom``; the
-    run id is the name of the folder above the file's folder when the glob
-    ends in a sub-folder, else the file's own folder.  Spark skips names
+    ``runs_glob`` names the folders that hold the files.  Where its last part
+    is a plain name, as in ``/data/logs/*/odom``, that folder lies inside the
+    run's, whose name is the run id; else (``/data/logs/*``) the files lie in
+    the run's own folder.  Spark skips names
     starting with ``_`` or ``.``; only ``*.json`` files are read, without
     recursion.
     """
@@ -38,7 +42,8 @@ def read_pose_files(spark: SparkSession, runs_glob: str) -> DataFrame:
           .option("pathGlobFilter", "*.json").load(runs_glob))
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
-    return df.select(F.element_at(parts, -2).alias("run_id"),
+    inside = not re.search(r"[*?\[{]", runs_glob.rstrip("/").rpartition("/")[2])
+    return df.select(F.element_at(parts, -3 if inside else -2).alias("run_id"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("value").alias("body"))
 
@@ -49,12 +54,21 @@ def pose_files(rows: DataFrame) -> DataFrame:
     return rows.where(name.endswith(".json") & ~name.startswith("_") & ~name.startswith("."))
 
 
+def _single_object(body):
+    """The body as a record, null unless it is exactly one JSON object: read
+    as a list, other text around an object makes it malformed or longer."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(POSE_BODY),
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    whole = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$") & (F.array_size(listed) == 1)
+    return F.when(whole, F.get(listed, 0))
+
+
 def parse_poses(rows: DataFrame) -> DataFrame:
     """Pose files with ``t_us`` from the name, the parsed body ``pose``, and
     ``reason`` (null for accepted files)."""
     parsed = (pose_files(rows)
               .withColumn("t_us", timestamp_from_filename(F.col("file_name")))
-              .withColumn("pose", F.from_json("body", POSE_BODY, {"mode": "PERMISSIVE"})))
+              .withColumn("pose", _single_object(F.col("body"))))
     tr = F.col("pose.data.translation")
     good_body = F.coalesce((F.size(tr) == 3) & F.forall(tr, lambda v: v.isNotNull()), F.lit(False))
     reason = (F.when(F.col("t_us").isNull(), F.lit("bad_name"))
