@@ -68,6 +68,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text; a token belongs to the word it starts in."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        places = np.fromiter((place for place, _ in found.offsets), dtype=np.int64, count=len(found.ids))
+        cuts, ids = np.searchsorted(places, starts).tolist(), found.ids
+        self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(words, cuts, cuts[1:]))
+
     def encode(self, text: str, end: int) -> np.ndarray:
         """Ids of a text, without special tokens, then ``end``."""
         words, known = text.split(" "), self.known
@@ -76,7 +84,7 @@ class WordEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, (tuple(x.ids) for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            self._learn(new)
         return np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end,)), dtype="<u4")
 
 
