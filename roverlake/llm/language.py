@@ -112,13 +112,13 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros(1))
     label = np.array([names.index(x) for x in languages])
-    lowered = [text.lower().encode() for text in texts]
-    bags = []
-    for text in lowered:
+    bags = []  # kept small: the driver holds the whole sample in this form
+    for text in texts:
+        text = text.lower().encode()
         hashed, first, last = _subwords([text])
         found = np.concatenate([x[first[0]:max(first[0], last[0] - n + 2)] for n, x in zip(LENGTHS, hashed)])
         which, count = np.unique(found, return_counts=True)
-        bags.append((which, (count / max(1, count.sum())).astype(np.float32)))
+        bags.append((which.astype(np.uint16), (count / max(1, count.sum())).astype(np.float32)))
     order = rng.permutation(len(texts))
     kept, learned = (order[::5], np.delete(order, np.s_[::5])) if len(order) >= 50 else (order, order)
     inner = rng.uniform(-0.1, 0.1, (1 << BUCKET_BITS, WIDTH)).astype(np.float32)
@@ -138,7 +138,8 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
             # Weight each update up: a subword's share of a text is small.
             inner[which] -= step * np.float32(10) * share[:, None] * back
     model = LanguageModel(names, inner @ outer, bias.astype(np.float64))
-    logits, right = model.logits([lowered[i] for i in kept]), label[kept]
+    logits = np.concatenate([model.logits([texts[i].lower().encode() for i in part]) for part in np.array_split(kept, len(kept) // 50 + 1) if len(part)])
+    right = label[kept]
     losses = {t: -np.log(_softmax(logits / t)[np.arange(len(right)), right] + 1e-12).mean() for t in np.geomspace(0.05, 20, 61)}
     model.temperature = float(min(losses, key=losses.get))
     chances = _softmax(logits / model.temperature)
