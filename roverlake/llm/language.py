@@ -157,7 +157,10 @@ def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], lis
     """Up to ``most`` labelled texts of each language, chosen by a hash."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))
                       & (F.length("text") <= SAMPLE_CHARS)).select("text", "lang", F.xxhash64("doc_id", "text").alias("h"))
-    rows = rows.withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy("h", "text"))).where(F.col("place") <= most)
+    # Drawn in four parts: Spark cuts ranks this low before the shuffle, so a
+    # common language does not send all its texts to one task.
+    part = W.partitionBy("lang", F.pmod("h", F.lit(4))).orderBy("h", "text")
+    rows = rows.withColumn("place", F.row_number().over(part)).where(F.col("place") <= max(1, most // 4))
     found = rows.select("text", "lang", "h").toArrow().sort_by([("lang", "ascending"), ("h", "ascending"), ("text", "ascending")])
     return found["text"].to_pylist(), found["lang"].to_pylist()
 
