@@ -7,7 +7,8 @@ or more documents can hold a repeated string.
 Those stretches, each different one once, are dealt to shards by anchor.  A
 shard sorts all suffixes of its stretches by induction; neighbours with a
 common prefix of ``length`` bytes are one repeated string, and the first
-document that holds it is the one that keeps it.
+document that holds it is the one that keeps it.  A stretch that is the only one
+with its anchor shares no string with another, so it needs no sorting.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,10 +129,17 @@ def _repeats(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     shards = total // shard_bytes + 1
 
     def run(table: pa.Table) -> pa.Table:
-        runs = first_holders(table["content"].to_pylist(), table["low"].to_numpy(), length)
-        high = table["high"].to_numpy()
-        rows = np.repeat(np.arange(len(runs)), [len(x[0]) for x in runs])
-        offset, count, holder = (np.concatenate([x[i] for x in runs]) for i in range(3))
+        low, high = table["low"].to_numpy(), table["high"].to_numpy()
+        _, which, kinds_of = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        alone, several = np.flatnonzero(kinds_of[which] == 1), np.flatnonzero(kinds_of[which] > 1)
+        starts = pc.binary_length(table["content"]).to_numpy().astype(np.int64)[alone] - (length - 1)
+        rows, offset, count, holder = [alone], [np.zeros(len(alone), dtype=np.int64)], [starts], [low[alone]]
+        if len(several):
+            runs = first_holders(table["content"].take(pa.array(several)).to_pylist(), low[several], length)
+            rows.append(np.repeat(several, [len(x[0]) for x in runs]))
+            for i, column in enumerate((offset, count, holder)):
+                column.extend(x[i] for x in runs)
+        rows, offset, count, holder = map(np.concatenate, (rows, offset, count, holder))
         keep = holder < high[rows]
         rows = rows[keep]
         return pa.table({"anchor": table["anchor"].take(pa.array(rows)), "kind": table["kind"].take(pa.array(rows)),
@@ -167,12 +176,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, ranges in zip(batch.column(1), batch.column(2)):
-                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
-                edge = np.zeros(len(data) + 1, dtype=np.int64)
-                for x in ranges.as_py() or ():
-                    edge[x["begin"]] += 1
-                    edge[x["until"]] -= 1
+            offsets, texts_of = text_buffers(batch.column(1))
+            begin, until = (x.to_numpy(zero_copy_only=False) for x in batch.column(2).flatten().flatten())
+            ranges = np.cumsum([0, *pc.list_value_length(batch.column(2)).fill_null(0).to_pylist()])
+            for row in range(batch.num_rows):
+                data, own = texts_of[offsets[row]:offsets[row + 1]], slice(ranges[row], ranges[row + 1])
+                if own.start == own.stop:
+                    rows.append((len(data), 0, 0, hashlib.sha256(data).hexdigest(), data.tobytes() if with_text else None))
+                    continue
+                edge = np.bincount(begin[own], minlength=len(data) + 1) - np.bincount(until[own], minlength=len(data) + 1)
                 gone = np.cumsum(edge)[:-1] > 0
                 kept = data[~gone].tobytes()
                 rows.append((len(data), int(gone.sum()), int((gone & ~np.concatenate(([False], gone[:-1]))).sum()), hashlib.sha256(kept).hexdigest(), kept))
