@@ -71,9 +71,14 @@ def _neighbour(df, cols, keys, order, prefix, bucket_rows, forward):
 
     # The row next to a bucket's first (or last) row lives in the nearest
     # non-empty neighbouring bucket: take each bucket's edge row from a
-    # grouped aggregate and shift it by one bucket in a small window.
-    edge = F.min_by(packed, F.col(order)) if forward else F.max_by(packed, F.col(order))
-    edges = based.groupBy(*keys, bucket).agg(edge.alias("_edge"))
+    # grouped aggregate and shift it by one bucket in a small window.  One
+    # aggregate per column keeps it a hash aggregate; a struct would make
+    # Spark sort all rows first.
+    edge = F.min_by if forward else F.max_by
+    edges = (based.groupBy(*keys, bucket)
+             .agg(*[edge(F.col(c), F.col(order)).alias(f"_edge_{i}") for i, c in enumerate(cols)])
+             .select(*keys, bucket,
+                     F.struct(*[F.col(f"_edge_{i}").alias(c) for i, c in enumerate(cols)]).alias("_edge")))
     across = Window.partitionBy(*keys).orderBy(bucket)
     from_bucket = (edges
                    .withColumn("_near_out", step("_edge").over(across))

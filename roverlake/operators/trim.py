@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 from roverlake.operators.motion import micros_to_seconds
 from roverlake.operators.ordered import RunTable, first_by_seq, last_by_seq, with_previous
+from roverlake.session import scratch_path
+from roverlake.sinks.files import store_table
 
 
 def is_moving(dx: str = "dx") -> Column:
@@ -163,9 +165,13 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     lg = logging_runs(lg_deltas)
 
     # Stage 1: first odometry time, first movement (logged or derived), config.
+    # The moving rows found by the ordered window are stored: the last
+    # movement (stage 3) is looked up among them again.
     firsts = odo.groupBy("run_id").agg(first_by_seq("t_us").alias("log_first_us"))
-    dv = derived_deltas(unlogged(odo, lg)).groupBy("run_id").agg(
-        F.min_by("t_us", F.when(is_moving(), F.col("seq"))).alias("first_us_d"))
+    moving_derived = store_table(
+        moving_samples(derived_deltas(unlogged(odo, lg))).select("run_id", "seq", "t_us"),
+        scratch_path(odometry.sparkSession, "derived-movement"))
+    dv = moving_derived.groupBy("run_id").agg(first_by_seq("t_us").alias("first_us_d"))
     base = (lg.derived(lg.df.select("run_id", "n_rows_l", "first_us_l"))
             .attach(firsts, how="left").join(dv, "run_id", "left"))
     if runs is not None:
@@ -200,11 +206,8 @@ def bundle_bounds(odometry: DataFrame, logged: DataFrame, runs: DataFrame | None
     start = bounds2.start_kept()
 
     # Stage 3: last movement and end cut, both among start-kept rows.
-    moving_logged = stage2.attach(lg_deltas).where(F.col("n_logged") > 0)
-    odo_unlogged = stage2.attach(odo).where(F.col("n_logged") == 0).select(*odo.columns)
-    moving_derived = stage2.attach(derived_deltas(odo_unlogged))
-    moving = moving_logged.unionByName(moving_derived)
-    last = (moving.where(F.coalesce(start, F.lit(False)) & is_moving())
+    moving = moving_samples(lg_deltas).select("run_id", "seq", "t_us").unionByName(moving_derived)
+    last = (stage2.attach(moving).where(F.coalesce(start, F.lit(False)))
             .groupBy("run_id").agg(last_by_seq("t_us").alias("last_us")))
     cut_from = _cut_time(stage2, odo, start, "from_s", "origin_us", "cut_from_us")
     s3 = (stage2.df.join(last, "run_id", "left").join(cut_from, "run_id", "left")

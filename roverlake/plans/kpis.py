@@ -47,23 +47,24 @@ def json_run_kpis(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return store_table(K.run_kpis(poses, no_deltas, TableSet(spark, root).rover_runs), f"{out}/kpis")
 
 
-def _kpis_with_mode(spark: SparkSession, root: str) -> DataFrame:
-    return K.with_mode(run_kpis(spark, root), TableSet(spark, root).rover_runs)
+def fleet_report(spark: SparkSession, root: str, kpis_path: str | None = None) -> DataFrame:
+    """Distance, drive time and time-weighted speed per control mode.
 
-
-def fleet_report(spark: SparkSession, root: str) -> DataFrame:
-    """Distance, drive time and time-weighted speed per control mode."""
-    return K.fleet_report(_kpis_with_mode(spark, root))
+    ``kpis_path`` names a table that :func:`run_kpis` stored; without it the
+    KPIs are computed first.
+    """
+    kpis = spark.read.parquet(kpis_path) if kpis_path else run_kpis(spark, root)
+    return K.fleet_report(K.with_mode(kpis, TableSet(spark, root).rover_runs))
 
 
-def mode_totals(spark: SparkSession, root: str) -> DataFrame:
+def mode_totals(spark: SparkSession, root: str, kpis_path: str | None = None) -> DataFrame:
     """Total distance and drive time per control mode."""
-    return fleet_report(spark, root).select("mode", "distance_m", "drive_s")
+    return fleet_report(spark, root, kpis_path).select("mode", "distance_m", "drive_s")
 
 
-def mode_weighted_speed(spark: SparkSession, root: str) -> DataFrame:
+def mode_weighted_speed(spark: SparkSession, root: str, kpis_path: str | None = None) -> DataFrame:
     """Mean speed per control mode, weighted by each run's drive time."""
-    return fleet_report(spark, root).select("mode", "speed_mps")
+    return fleet_report(spark, root, kpis_path).select("mode", "speed_mps")
 
 
 def trajectory(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_PER_FILE = 1 << 20
+
+
+def in_files(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out for a write partitioned by ``keys``: few files per
+    folder, and no large run in one task only."""
+    return rows.repartition(*keys, F.expr(f"seq div {ROWS_PER_FILE}"))
+
+
 def write_stream_table(stream: DataFrame, root: str, name: str) -> str:
     path = os.path.join(root, name)
-    (stream.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (in_files(stream, "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
     return path
 

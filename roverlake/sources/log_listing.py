@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roverlake.schemas import CONVERTED
+from roverlake.sinks.stream_tables import in_files
 
 TRIPLE = ("run_id", "log", "stream")
 
@@ -123,17 +124,13 @@ def convert_pending(pending: DataFrame, listing: DataFrame, tables: dict[str, Da
             earlier = spark.read.schema(schema).parquet(path).select("run_id", "seq", F.col("log").alias("stored_log"))
             found = found.join(earlier, (found["run_id"] == earlier["run_id"]) & (found["seq"] == earlier["seq"])
                                & (found["log"] != earlier["stored_log"]), "left_anti")
-        # Few files per log, and no log in one task only.
-        found = found.repartition("run_id", "log", F.expr(f"seq div {ROWS_PER_FILE}"))
-        (found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (in_files(found, "run_id", "log").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", "log").parquet(path))
         stored = spark.read.schema(schema).parquet(path).join(side.select("run_id", "log"), ["run_id", "log"], "left_semi")
         written = written.unionByName(stored.groupBy("run_id", "log").agg(F.count("*").alias("n_rows")).withColumn("stream", F.lit(stream)))
     return written
 
 
-ROWS_PER_FILE = 1 << 20
-
 # Largest pending-key list that is broadcast to the sample tables.
 MAX_BROADCAST_KEYS = 200_000
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roverlake.schemas import ODOMETRY
+from roverlake.sinks.stream_tables import in_files
 
 # Files taken per micro-batch, to bound the size of one commit.
 FILES_PER_TRIGGER = 64
@@ -28,7 +29,7 @@ def start_odometry_ingest(spark: SparkSession, landing: str, table: str, checkpo
     present and then stops (a batch-like run that can be repeated)."""
     samples = (spark.readStream.schema(ODOMETRY)
                .option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(landing))
-    writer = (samples.writeStream.format("parquet").outputMode("append")
+    writer = (in_files(samples, "run_id").writeStream.format("parquet").outputMode("append")
               .partitionBy("run_id").option("path", table)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
