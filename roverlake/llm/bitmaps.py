@@ -26,5 +26,5 @@ def bitmap_of(df: DataFrame, hashed: Column) -> np.ndarray:
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes >> np.uint64(39)
+    slot = hashes >> np.uint64(65 - (64 * len(bitmap)).bit_length())  # as many high bits as number its bits
     return (bitmap[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

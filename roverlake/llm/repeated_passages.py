@@ -4,11 +4,11 @@ Every string of ``length`` bytes has an anchor: around the short string in it
 that hashes lowest, some 30 bytes to the side where there is more room.  Equal
 strings have equal anchors, so only stretches of text whose anchor occurs in two
 or more documents can hold a repeated string.
-Those stretches, each different one once, are dealt to shards by anchor.  A
-shard sorts all suffixes of its stretches by induction; neighbours with a
-common prefix of ``length`` bytes are one repeated string, and the first
-document that holds it is the one that keeps it.  A stretch that is the only one
-with its anchor shares no string with another, so it needs no sorting.
+Where all stretches with an anchor are equal, the first document that has one
+keeps it; hashes tell that, and no text moves.  The others, each different one
+once, are dealt to shards by anchor.  A shard sorts all suffixes of its stretches
+by induction; neighbours with a common prefix of ``length`` bytes are one
+repeated string, and the first document that holds it is the one that keeps it.
 """
 
 from __future__ import annotations
@@ -29,14 +29,17 @@ from roverlake.llm.words import mix, powers, slices, text_buffers
 
 LENGTH = 50
 GRAM = 12
+BITMAP_BITS = 27  # the bitmap of shared anchors takes 16 MB
+HELD = 1 << 20  # about how many stretches a task gathers before it sends them
 _PLACE = np.uint64((1 << 30) - 1)
 SHARD_BYTES = 4 << 20
 LAST = (1 << 63) - 1  # the order of documents without an id
 
 
-def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of string starts with one anchor: row, anchor, first start and
-    last start within the text, and the run's place in ``data``."""
+def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of string starts with one anchor: row, anchor, hash of the whole
+    stretch, first start within the text, number of starts, and the stretch's
+    place in ``data``."""
     offsets, data = text_buffers(column)
     for first, last in slices(offsets):
         begin, end = int(offsets[first]), int(offsets[last])
@@ -72,33 +75,103 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
         closes[:-1] &= (least[1:] != least[:-1]) | ~whole[1:] | (row[1:] != row[:-1])
         b = np.flatnonzero(closes)
         anchor = mix((running[least[a] + gram + side] - running[least[a]]) * down[least[a]])
-        yield row[a] + first, anchor, a - starts[row[a]], b - starts[row[a]], a + begin
+        kind = mix((running[b + length] - running[a]) * down[a])
+        yield row[a] + first, anchor, kind, a - starts[row[a]], b - a + 1, a + begin
 
 
-def _shared_anchors(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _distinct(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One position of every key, in the keys' order, and the key's first and
+    last document."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]])))
+    return order[cuts], np.minimum.reduceat(places[order], cuts), np.maximum.reduceat(places[order], cuts)
+
+
+def _shared_anchors(texts: DataFrame, length: int, gram: int) -> np.ndarray:
+    """Bitmap of the anchors that occur in two or more documents.
+
+    A task sends four bytes for each different anchor, packed by bucket, and
+    sends an anchor twice if it has met it in two documents.  There are 16 to 32
+    buckets for each of the session's shuffle partitions.
+    """
+    bits = min(20, (16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    buckets, slots = 1 << bits, 1 << BITMAP_BITS - bits
+
+    def packed(anchors: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
+        anchor = np.concatenate(anchors)
+        one, low, high = _distinct(anchor, np.concatenate(places))
+        anchor = np.repeat(anchor[one], 1 + (low != high))
+        cuts = np.searchsorted(anchor >> np.uint64(64 - bits), np.arange(buckets + 1, dtype=np.uint64))
+        codes = (anchor >> np.uint64(32 - bits)).astype("<u4")  # the 32 bits after those of the bucket
+        buffers = [None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(codes)]
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets, dtype=np.int32)), pa.Array.from_buffers(pa.binary(), buckets, buffers)], ["bucket", "codes"])
+        return batch.filter(pa.array(np.diff(cuts) > 0))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors, places, held = [], [], 0
         for batch in batches:
-            places = batch.column(0).to_numpy()
+            place = batch.column(0).to_numpy()
             for row, anchor, *_ in _stretches(batch.column(1), length, gram):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(places[row])], ["anchor", "place"])
+                anchors.append(anchor)
+                places.append(place[row])
+                held += len(row)
+                if held >= HELD:
+                    yield packed(anchors, places)
+                    anchors, places, held = [], [], 0
+        if held:
+            yield packed(anchors, places)
+
+    def repeated(table: pa.Table) -> pa.Table:
+        codes = np.sort(np.frombuffer(b"".join(table["codes"].to_pylist()), dtype="<u4"))
+        seen = np.zeros(slots, dtype=bool)
+        seen[codes[1:][codes[1:] == codes[:-1]] >> np.uint32(32 + bits - BITMAP_BITS)] = True
+        return pa.table({"bucket": table["bucket"][:1], "seen": pa.array([np.packbits(seen, bitorder="little").tobytes()], pa.binary())})
 
-    return (texts.select("place", "text").mapInArrow(run, "anchor long, place long").groupBy("anchor")
-            .agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low <> high").select("anchor"))
+    found = (texts.select("place", "text").mapInArrow(run, "bucket int, codes binary")
+             .groupBy("bucket").applyInArrow(repeated, "bucket int, seen binary").toArrow())
+    bitmap = np.zeros((buckets, slots // 8), dtype=np.uint8)
+    for bucket, seen in zip(found["bucket"].to_pylist(), found["seen"].to_pylist()):
+        bitmap[bucket] = np.frombuffer(seen, dtype=np.uint8)
+    return bitmap.ravel().view("<u8")
 
 
 def _shared_stretches(texts: DataFrame, anchors: np.ndarray, length: int, gram: int) -> DataFrame:
+    """Where each document has stretches with an anchor of the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, ties = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            _, data = text_buffers(batch.column(1))
-            for row, anchor, first, last, at in _stretches(batch.column(1), length, gram):
+            for row, anchor, kind, first, starts, _ in _stretches(batch.column(1), length, gram):
                 keep = np.flatnonzero(in_bitmap(anchors, anchor))
-                content = [data[a:a + n].tobytes() for a, n in zip(at[keep], (last - first)[keep] + length)]
+                row = row[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(places[row[keep]]), pa.array(ties[row[keep]]), pa.array(anchor[keep].view(np.int64)), pa.array(first[keep]), pa.array(content, pa.binary())],
-                    ["place", "tie", "anchor", "first", "content"])
+                    [pa.array(places[row]), pa.array(ties[row]), pa.array(anchor[keep].view(np.int64)), pa.array(kind[keep].view(np.int64)),
+                     pa.array(first[keep].astype(np.int32)), pa.array(starts[keep].astype(np.int32))],
+                    ["place", "tie", "anchor", "kind", "first", "starts"])
+
+    return texts.select("place", "text", "tie").mapInArrow(run, "place long, tie long, anchor long, kind long, first int, starts int")
+
+
+def _contents(texts: DataFrame, anchors: np.ndarray, length: int, gram: int) -> DataFrame:
+    """The different stretches with an anchor of the bitmap, and the first and
+    last document that has each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(0).to_numpy()
+            _, data = text_buffers(batch.column(1))
+            held = [[x[keep] for x in found] for found in _stretches(batch.column(1), length, gram)
+                    if len(keep := np.flatnonzero(in_bitmap(anchors, found[1])))]
+            if not held:
+                continue
+            row, anchor, kind, _, starts, at = map(np.concatenate, zip(*held))
+            one, low, high = _distinct(kind, places[row])
+            content = [data[a:a + n].tobytes() for a, n in zip(at[one], starts[one] + (length - 1))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor[one].view(np.int64)), pa.array(kind[one].view(np.int64)), pa.array(content, pa.binary()), pa.array(low), pa.array(high)],
+                ["anchor", "kind", "content", "low", "high"])
 
-    return texts.select("place", "text", "tie").mapInArrow(run, "place long, tie long, anchor long, first long, content binary")
+    found = texts.select("place", "text").mapInArrow(run, "anchor long, kind long, content binary, low long, high long")
+    return found.groupBy("anchor", "kind", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def first_holders(contents: list[bytes], low: np.ndarray, length: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,36 +194,32 @@ def first_holders(contents: list[bytes], low: np.ndarray, length: int) -> list[t
     return out
 
 
-def _repeats(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, shard_bytes: int) -> DataFrame:
     """Covered bytes of every document: place, tie, begin, until."""
-    kinds = stretches.groupBy("anchor", "content").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    kinds = stored(kinds, "stretch-kinds")
+    anchors = stored(stretches.groupBy("anchor").agg(
+        F.min("kind").alias("kind"), F.max("kind").alias("other"), F.min("place").alias("low"), F.max("place").alias("high")).where("low < high"), "anchors")
+    equal = anchors.where("kind = other").select("kind", F.lit(0).cast("long").alias("offset"), F.lit(None).cast("long").alias("count"), F.col("low").alias("holder"))
+    kinds = stored(_contents(texts, bitmap_of(anchors.where("kind <> other"), F.col("anchor")), length, gram), "stretch-kinds")
     total = kinds.agg(F.sum(F.length("content"))).first()[0] or 0
     shards = total // shard_bytes + 1
 
     def run(table: pa.Table) -> pa.Table:
         low, high = table["low"].to_numpy(), table["high"].to_numpy()
         _, which, kinds_of = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
-        alone, several = np.flatnonzero(kinds_of[which] == 1), np.flatnonzero(kinds_of[which] > 1)
-        starts = pc.binary_length(table["content"]).to_numpy().astype(np.int64)[alone] - (length - 1)
-        rows, offset, count, holder = [alone], [np.zeros(len(alone), dtype=np.int64)], [starts], [low[alone]]
-        if len(several):
-            runs = first_holders(table["content"].take(pa.array(several)).to_pylist(), low[several], length)
-            rows.append(np.repeat(several, [len(x[0]) for x in runs]))
-            for i, column in enumerate((offset, count, holder)):
-                column.extend(x[i] for x in runs)
-        rows, offset, count, holder = map(np.concatenate, (rows, offset, count, holder))
+        several = np.flatnonzero(kinds_of[which] > 1)
+        if not len(several):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("kind", "offset", "count", "holder")})
+        runs = first_holders(table["content"].take(pa.array(several)).to_pylist(), low[several], length)
+        rows = np.repeat(several, [len(x[0]) for x in runs])
+        offset, count, holder = map(np.concatenate, zip(*runs))
         keep = holder < high[rows]
-        rows = rows[keep]
-        return pa.table({"anchor": table["anchor"].take(pa.array(rows)), "kind": table["kind"].take(pa.array(rows)),
-                         "offset": offset[keep], "count": count[keep], "holder": holder[keep]})
+        return pa.table({"kind": table["kind"].take(pa.array(rows[keep])), "offset": offset[keep], "count": count[keep], "holder": holder[keep]})
 
-    kind = F.xxhash64("content", F.length("content")).alias("kind")
-    held = (kinds.select("anchor", kind, "content", "low", "high", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-            .groupBy("shard").applyInArrow(run, "anchor long, kind long, offset long, count long, holder long"))
-    return (stretches.select("place", "tie", "anchor", "first", kind).join(held, ["anchor", "kind"]).where("holder < place")
-            .select("place", "tie", (F.col("first") + F.col("offset")).alias("begin"),
-                    (F.col("first") + F.col("offset") + F.col("count") + (length - 1)).alias("until")))
+    sorted_ones = (kinds.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+                   .groupBy("shard").applyInArrow(run, "kind long, offset long, count long, holder long"))
+    begin = F.col("first") + F.col("offset")
+    return (stretches.select("place", "tie", "kind", "first", "starts").join(equal.unionAll(sorted_ones), "kind").where("holder < place")
+            .select("place", "tie", begin.alias("begin"), (begin + F.coalesce("count", "starts") + (length - 1)).alias("until")))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shard_bytes: int = SHARD_BYTES,
@@ -166,9 +235,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("place"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    anchors = stored(_shared_anchors(texts, length, gram), "anchors")
-    stretches = stored(_shared_stretches(texts, bitmap_of(anchors, F.col("anchor")), length, gram), "stretches")
-    covered = stored(_repeats(stretches, length, shard_bytes).groupBy("place", "tie").agg(
+    stretches = stored(_shared_stretches(texts, _shared_anchors(texts, length, gram), length, gram), "stretches")
+    covered = stored(_repeats(texts, stretches, length, gram, shard_bytes).groupBy("place", "tie").agg(
         F.collect_set(F.struct("begin", "until")).alias("ranges")), "covered")  # no more than a text has bytes
     some = bitmap_of(covered, F.xxhash64("place", "tie"))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
