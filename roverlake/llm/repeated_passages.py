@@ -32,7 +32,7 @@ GRAM = 12
 BITMAP_BITS = 27  # the bitmap of shared anchors takes 16 MB
 HELD = 1 << 20  # about how many stretches a task gathers before it sends them
 _PLACE = np.uint64((1 << 30) - 1)
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 LAST = (1 << 63) - 1  # the order of documents without an id
 
 
@@ -82,7 +82,7 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
 def _distinct(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One position of every key, in the keys' order, and the key's first and
     last document."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     cuts = np.flatnonzero(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]])))
     return order[cuts], np.minimum.reduceat(places[order], cuts), np.maximum.reduceat(places[order], cuts)
 
