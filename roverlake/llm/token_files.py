@@ -12,7 +12,9 @@ ascending doc_id order, through the parts (tasks) and the blocks of each.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,13 +22,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from roverlake.llm.words import slices, text_buffers
+
 BLOCK_IDS = 1 << 20
+COUNTED = 1 << 20  # ids below this are ranked by a table of counts
 REMEMBERED = 400_000  # about how many words' ids a worker keeps
+TEXT_BYTES = 4 << 20  # texts are encoded together up to this size
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then ASCII signs other than the apostrophe
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # bytes of the four ranks under a control byte
 BLOCK = ("part int, block int, before long, n_ids long, doc_ids array<long>, sizes binary, ids_by_rank binary, "
          "control binary, ranks binary")
@@ -34,10 +42,17 @@ BLOCK = ("part int, block int, before long, n_ids long, doc_ids array<long>, siz
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids by rank, control bytes and ranks of a block."""
-    values, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), dtype="<u4")
-    place[order] = np.arange(len(order))
+    if len(ids) and ids.max() < COUNTED:  # a vocabulary's ids: count them without sorting
+        counts = np.bincount(ids)
+        values, which = np.flatnonzero(counts), ids
+        order = np.argsort(-counts[values], kind="stable")
+        place = np.empty(len(counts), dtype="<u4")
+        place[values[order]] = np.arange(len(order))
+    else:
+        values, which, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        place = np.empty(len(order), dtype="<u4")
+        place[order] = np.arange(len(order))
     ranks = place[which]
     sizes = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-len(ids) % 4 + len(ids), dtype=np.uint8)
@@ -57,8 +72,9 @@ def unpack(ids_by_rank: bytes, control: bytes, data: bytes, count: int) -> np.nd
 class WordEncoder:
     """The tokenizers library behind a memory of words.
 
-    Cutting at single spaces changes no id for a tokenizer that drops white
-    space: no token of it reaches over a space.
+    For tokenizers that lower-case, drop white space, keep letters apart from
+    other signs and mark the end of a word.  Cutting such texts at single spaces
+    changes no id: no token reaches over a space.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -66,6 +82,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Normalising takes most of the library's time and leaves lower-case Latin letters as they are.
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(tokenizer_json) | {"normalizer": None}))
+        self.closes = np.zeros(self.plain.get_vocab_size(), dtype=bool)
+        suffix = self.plain.model.end_of_word_suffix
+        self.closes[[number for token, number in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -76,16 +97,43 @@ class WordEncoder:
         cuts, ids = np.searchsorted(places, starts).tolist(), found.ids
         self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(words, cuts, cuts[1:]))
 
-    def encode(self, text: str, end: int) -> np.ndarray:
-        """Ids of a text, without special tokens, then ``end``."""
-        words, known = text.split(" "), self.known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return np.fromiter(chain(chain.from_iterable(map(known.__getitem__, words)), (end,)), dtype="<u4")
+    def _learn_letters(self, words: list[str]) -> None:
+        """The same for words of lower-case letters only, which end where a token closes a word."""
+        ids = self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        cuts = [0, *(np.flatnonzero(self.closes[ids]) + 1).tolist()]
+        self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+
+    def _learn_all(self, words: list[str]) -> None:
+        known, parts, others = self.known, {}, set()
+        for word in words:
+            if found := LETTERS.fullmatch(word):
+                parts[word] = found[1].lower(), found[2]
+            else:
+                others.add(word)
+        others.update(tail for _, tail in parts.values())
+        for new, learn in ((sorted(others.difference(known)), self._learn),
+                           (list({stem for stem, _ in parts.values()}.difference(known)), self._learn_letters)):
+            for first in range(0, len(new), 10_000):
+                learn(new[first:first + 10_000])
+        known.update([(word, known[stem] + known[tail]) for word, (stem, tail) in parts.items()])
+
+    def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
+        """Ids of each text (null counts as empty), without special tokens, then ``end``."""
+        cut = pc.split_pattern(texts.fill_null(""), " ")
+        places = cut.flatten().dictionary_encode()
+        words, known = places.dictionary.to_pylist(), self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        self._learn_all([word for word in words if word not in known])
+        each = [*map(known.__getitem__, words), (end,)]
+        sizes = np.fromiter(map(len, each), dtype=np.int64, count=len(each))
+        ids, starts = np.fromiter(chain.from_iterable(each), dtype="<u4", count=sizes.sum()), np.cumsum(sizes) - sizes
+        ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+        sequence = np.insert(places.indices.to_numpy().astype(np.int64), ends, len(words))  # each text's words, then the end
+        long = sizes[sequence]
+        after = np.cumsum(long)
+        all_ids = ids[np.repeat(starts[sequence] - after + long, long) + np.arange(after[-1])]
+        return np.split(all_ids, after[ends + np.arange(len(ends))][:-1])
 
 
 @lru_cache(maxsize=1)
@@ -112,13 +160,15 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end: int
                 ["part", "block", "before", "n_ids", "doc_ids", "sizes", "ids_by_rank", "control", "ranks"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                names.append(doc_id.as_py())
-                held.append(encoder.encode(text.as_py() or "", end))
-                size += len(held[-1])
-                if size >= block_ids:
-                    yield row()
-                    block, before, names, held, size = block + 1, before + size, [], [], 0
+            for first, last in slices(text_buffers(batch.column(1))[0], TEXT_BYTES):
+                part_of = batch.slice(first, last - first)
+                for doc_id, ids in zip(part_of.column(0).to_pylist(), encoder.encode(part_of.column(1), end)):
+                    names.append(doc_id)
+                    held.append(ids)
+                    size += len(ids)
+                    if size >= block_ids:
+                        yield row()
+                        block, before, names, held, size = block + 1, before + size, [], [], 0
         if held:
             yield row()
 

@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 from roverlake.llm.token_files import pack, read_token_files, unpack, write_token_files
 
 TOKENIZER = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-ODD = [None, "", " ", "A  b\t\nc ", "don't x's 'll", "É é́ ſ K ΣΑΣ ΑΣ. İ", "🙂👩‍👩‍👧 12345", "x" * 3000, "<|endoftext|> <|startoftext|>x", "a b　c​d", "́a ́b"]
+ODD = [None, "", " ", "A  b\t\nc ", "don't x's 'll", "É é́ ſ K ΣΑΣ ΑΣ. İ", "🙂👩‍👩‍👧 12345", "x" * 3000, "<|endoftext|> <|startoftext|>x", 
+       "Straße, ÉTÉ!? H\u0331 \u1e96 end.\u0301 x%%% a<|endoftext|> 'S a' b's. µª ÿŸ @user (a) b) ~",
+       "a b　c​d", "́a ́b"]
 
 
 def test_coding_of_wide_ranks():
