@@ -31,6 +31,7 @@ LENGTH = 50
 GRAM = 12
 BITMAP_BITS = 27  # the bitmap of shared anchors takes 16 MB
 HELD = 1 << 20  # about how many stretches a task gathers before it sends them
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 30) - 1)
 SHARD_BYTES = 2 << 20
 LAST = (1 << 63) - 1  # the order of documents without an id
@@ -51,7 +52,10 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
         running = np.zeros(len(text) + 1, dtype=np.uint64)
         np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:len(text)], out=running[1:])
         # Hash and place in one number: the least one names the leftmost place.
-        least = mix((running[gram:] - running[:-gram]) * down[:len(text) - gram + 1]) & ~_PLACE
+        least = (running[gram:] - running[:-gram]) * down[:len(text) - gram + 1]
+        least ^= least >> np.uint64(32)
+        least *= _SPREAD
+        least &= ~_PLACE
         least |= np.arange(len(least), dtype=np.uint64)
         wide, span = 1, length - gram + 1
         while wide * 2 <= span:
@@ -63,20 +67,18 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
         least = (least & _PLACE).astype(np.int64)
         least -= np.where(least - np.arange(count) > side, side, 0)  # where the anchor starts
         starts = offsets[first:last] - begin
-        row = np.zeros(count, dtype=np.int64)
-        np.add.at(row, starts[(starts > 0) & (starts < count)], 1)
-        row = np.cumsum(row) + np.searchsorted(starts, 0, side="right") - 1
-        ends = offsets[first + 1:last + 1] - begin
-        whole = np.arange(count) + length <= ends[row]
-        opens = whole.copy()
-        opens[1:] &= (least[1:] != least[:-1]) | ~whole[:-1] | (row[1:] != row[:-1])
-        a = np.flatnonzero(opens)
-        closes = whole.copy()
-        closes[:-1] &= (least[1:] != least[:-1]) | ~whole[1:] | (row[1:] != row[:-1])
-        b = np.flatnonzero(closes)
+        whole = np.ones(count, dtype=bool)  # strings that end within their text
+        across = ((offsets[first + 1:last + 1] - begin)[:, None] - np.arange(1, length)).ravel()
+        whole[across[(across >= 0) & (across < count)]] = False
+        change = least[1:] != least[:-1]
+        opens, closes = whole.copy(), whole.copy()
+        opens[1:] &= change | ~whole[:-1]
+        closes[:-1] &= change | ~whole[1:]
+        a, b = np.flatnonzero(opens), np.flatnonzero(closes)
+        row = np.searchsorted(starts, a, side="right") - 1
         anchor = mix((running[least[a] + gram + side] - running[least[a]]) * down[least[a]])
         kind = mix((running[b + length] - running[a]) * down[a])
-        yield row[a] + first, anchor, kind, a - starts[row[a]], b - a + 1, a + begin
+        yield row + first, anchor, kind, a - starts[row], b - a + 1, a + begin
 
 
 def _distinct(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
