@@ -190,8 +190,9 @@ def region_links(keys: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, sim
     """Links that join the sets of one region into their components.
 
     Sets with ``asks`` false are known to be linked with each other already.
-    Every set outside the largest component is compared with all sets that
-    the triangle inequality leaves, so no two components have a link left.
+    Every set outside the largest component, these included, is compared with
+    all sets that the triangle inequality leaves, so no two components have a
+    link left.
     """
     count = len(sets)
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
@@ -216,7 +217,7 @@ def region_links(keys: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, sim
     ends = np.concatenate(([0], np.cumsum(sizes)))
     label = np.arange(count)
     label[~asks] = label[~asks][0] if (~asks).any() else 0
-    open_, links = asks.copy(), []
+    open_, links = np.ones(count, dtype=bool), []
     while True:
         main = np.bincount(label, minlength=count).argmax()
         left = np.flatnonzero(open_ & (label != main))

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from roverlake.llm.jaccard_join import jaccard_components
+from roverlake.llm.jaccard_join import jaccard_components, region_links
 
 SCHEMA = "doc_id long, text string, key string, pivot string"
 
@@ -58,6 +59,29 @@ def test_same_components_as_all_pairs(spark, seed, region):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
 
 
+def joined(count, links):
+    """The lowest member of each one's component."""
+    part = list(range(count))
+    for i, j in links:
+        part = [part[i] if x == part[j] else x for x in part]
+    return [part.index(x) for x in part]
+
+
+def test_sets_linked_to_a_centre_join_a_larger_chain():
+    """A chain that outgrows the sets known to be linked is still compared with them."""
+    rng = random.Random(4)
+    blocks = [([120, 130, 110, 80, 100], 90)]  # the centre links the last two; the first three reach it by a chain
+    blocks += [([rng.randrange(300) for _ in range(rng.randrange(2, 40))], rng.randrange(300)) for _ in range(300)]
+    for starts, centre in blocks:
+        known = [i for i, a in enumerate(starts) if abs(a - centre) <= 11]
+        asks = np.array([i not in known for i in range(len(starts))])
+        sets = [np.arange(a, a + 100, dtype=np.uint64) for a in starts]
+        given = [(known[0], i) for i in known[1:]]
+        # Ranges of 100 numbers are linked if they start at most 11 apart.
+        wanted = [(i, j) for i, a in enumerate(starts) for j, b in enumerate(starts) if i < j and abs(a - b) <= 11]
+        assert joined(len(starts), region_links(np.arange(len(starts)), sets, asks, 0.8) + given) == joined(len(starts), wanted + given)
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(5, "a b c d e f", None, None)] * 2 + [(None, "a b c d e f", None, None), (None, "z", None, None)]
