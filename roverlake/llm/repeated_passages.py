@@ -9,6 +9,8 @@ keeps it; hashes tell that, and no text moves.  The others, each different one
 once, are dealt to shards by anchor.  A shard sorts all suffixes of its stretches
 by induction; neighbours with a common prefix of ``length`` bytes are one
 repeated string, and the first document that holds it is the one that keeps it.
+An anchor whose stretches exceed a shard, as where a common passage ends in ever
+different text, goes to no shard: its strings are grouped one by one.
 """
 
 from __future__ import annotations
@@ -196,6 +198,18 @@ def first_holders(contents: list[bytes], low: np.ndarray, length: int) -> list[t
     return out
 
 
+def _string_holders(kinds: DataFrame, length: int) -> DataFrame:
+    """What ``first_holders`` tells, string by string, for stretches of any
+    total size: kind, offset, count, holder."""
+    cut = F.expr(f"transform(sequence(1, length(content) - {length - 1}), i -> substring(content, i, {length}))")
+    strings = kinds.select("kind", "low", "high", F.posexplode(cut).alias("offset", "string"))
+    # Stored, so that the join can split a string that very many stretches hold.
+    holders = stored(strings.groupBy("string").agg(F.min("low").alias("holder"), F.max("high").alias("last"))
+                     .where("holder < last").select("string", "holder"), "strings")
+    return strings.join(holders, "string").where("holder < high").select(
+        "kind", F.col("offset").cast("long").alias("offset"), F.lit(1).cast("long").alias("count"), "holder")
+
+
 def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, shard_bytes: int) -> DataFrame:
     """Covered bytes of every document: place, tie, begin, until."""
     anchors = stored(stretches.groupBy("anchor").agg(
@@ -204,6 +218,12 @@ def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, sha
     kinds = stored(_contents(texts, bitmap_of(anchors.where("kind <> other"), F.col("anchor")), length, gram), "stretch-kinds")
     total = kinds.agg(F.sum(F.length("content"))).first()[0] or 0
     shards = total // shard_bytes + 1
+    # At most one anchor for each shard.
+    large = stored(kinds.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes")).where(F.col("bytes") > shard_bytes).select("anchor"), "large-anchors")
+    found = equal
+    if not large.isEmpty():
+        found = found.unionAll(_string_holders(kinds.join(F.broadcast(large), "anchor"), length))
+        kinds = kinds.join(F.broadcast(large), "anchor", "left_anti")
 
     def run(table: pa.Table) -> pa.Table:
         low, high = table["low"].to_numpy(), table["high"].to_numpy()
@@ -220,7 +240,7 @@ def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, sha
     sorted_ones = (kinds.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
                    .groupBy("shard").applyInArrow(run, "kind long, offset long, count long, holder long"))
     begin = F.col("first") + F.col("offset")
-    return (stretches.select("place", "tie", "kind", "first", "starts").join(equal.unionAll(sorted_ones), "kind").where("holder < place")
+    return (stretches.select("place", "tie", "kind", "first", "starts").join(found.unionAll(sorted_ones), "kind").where("holder < place")
             .select("place", "tie", begin.alias("begin"), (begin + F.coalesce("count", "starts") + (length - 1)).alias("until")))
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from roverlake.llm import repeated_passages
 from roverlake.llm.repeated_passages import remove_repeated_passages
 
 
@@ -43,6 +44,23 @@ def test_same_bytes_as_searching_all_earlier_texts(spark, seed, shard_bytes):
     assert {r.doc_id: tuple(r)[1:] for r in found} == brute_force(rows, 50)
 
 
+def test_common_passage_before_different_texts_fits_shards(spark, monkeypatch):
+    """No task sorts all the stretches around a passage that most documents hold."""
+    sort = repeated_passages.first_holders
+
+    def bounded(contents, low, length):
+        assert sum(map(len, contents)) < 12_000
+        return sort(contents, low, length)
+
+    monkeypatch.setattr(repeated_passages, "first_holders", bounded)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(120)
+    rows = [(i, letters(rng.randrange(90)) + passage + letters(rng.randrange(90))) for i in range(600)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), shard_bytes=3000).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == brute_force(rows, 50)
+
+
 def test_odd_rows(spark):
     schema, text = "doc_id long, text string", "0123456789" * 6
     assert remove_repeated_passages(spark.createDataFrame([], schema)).collect() == []
