@@ -30,7 +30,7 @@ BUCKET_BITS = 15
 WIDTH = 16
 LENGTHS = (2, 3, 4)
 SAMPLE = 2000  # most labelled texts per language that a model learns from
-SAMPLE_CHARS = 20_000  # longer texts are not used for learning
+SAMPLE_CHARS = 20_000  # longer texts are learned from in pieces of this length
 REJECTED = 0.001  # most right predictions, as a share, that calibration lets go
 SURE = 0.5  # a higher score is never rejected
 _SLICE = 1 << 18
@@ -153,13 +153,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> tuple[list[str], list[str]]:
-    """Up to ``most`` labelled texts of each language, chosen by a hash."""
-    rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))
-                      & (F.length("text") <= SAMPLE_CHARS)).select("text", "lang", F.xxhash64("doc_id", "text").alias("h"))
+def labelled_sample(docs: DataFrame, most: int = SAMPLE, most_chars: int = SAMPLE_CHARS) -> tuple[list[str], list[str]]:
+    """Up to ``most`` labelled texts of each language, chosen by a hash.
+
+    A text of more than ``most_chars`` characters counts as several, cut to
+    that length; they are drawn where a language has too few shorter texts.
+    """
+    long = F.length("text") > most_chars
+    pieces = F.when(long, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{most_chars}}}"), F.lit(0))).otherwise(F.array("text"))
+    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+            .select("doc_id", "lang", long.alias("long"), F.explode(pieces).alias("text"))
+            .select("text", "lang", "long", F.xxhash64("doc_id", "text").alias("h")))
     # Drawn in four parts: Spark cuts ranks this low before the shuffle, so a
     # common language does not send all its texts to one task.
-    part = W.partitionBy("lang", F.pmod("h", F.lit(4))).orderBy("h", "text")
+    part = W.partitionBy("lang", F.pmod("h", F.lit(4))).orderBy("long", "h", "text")
     rows = rows.withColumn("place", F.row_number().over(part)).where(F.col("place") <= max(1, most // 4))
     found = rows.select("text", "lang", "h").toArrow().sort_by([("lang", "ascending"), ("h", "ascending"), ("text", "ascending")])
     return found["text"].to_pylist(), found["lang"].to_pylist()

@@ -22,6 +22,15 @@ def test_held_out_accuracy_and_order_of_rows(spark, data_root):
     assert all(abs(together[i] - s) < 1e-9 for i, s in alone.items())
 
 
+def test_language_with_long_texts_only(spark):
+    rows = [(i, "the and of the house", "en") for i in range(60)] + [(100, "the cat " * 5000, "en")]
+    rows += [(i, "le la les et maison " * 1500, "fr") for i in range(200, 212)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts, languages = labelled_sample(docs, 8)
+    assert set(languages) == {"en", "fr"} and max(map(len, texts)) <= 20_000
+    assert not any("cat" in t for t in texts)  # there are enough short ones
+
+
 def test_odd_rows(spark):
     texts = ["the and of the house", "der und die das haus", "le la les et maison", "el los las y casa"]
     rows = [(i * 4 + j, t, "en de fr es".split()[j], "x") for i in range(40) for j, t in enumerate(texts)]
