@@ -7,7 +7,10 @@ checkpoint folder and hands it, read again, to the next one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roverlake.llm import jobs
 from roverlake.llm.block_names import exact_duplicates
@@ -24,16 +27,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where("accepted").select(*docs.columns)
 
 
+def _without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows whose ``doc_id`` is ``found``.
+
+    Where ids are missing or shared, rows are first numbered in order of
+    doc_id, null last, and found by that number, so each stands for itself.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.join(found(docs), "doc_id", "left_anti").select(*docs.columns)
+    place = F.monotonically_increasing_id()
+    rows = stored(docs.withColumn("own_id", place).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "own_id")
+                  .withColumn("own_id", place), "rows")
+    dropped = found(rows.select(F.col("own_id").alias("doc_id"), "text")).withColumnRenamed("doc_id", "own_id")
+    return rows.join(dropped, "own_id", "left_anti").select(*docs.columns)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the smallest id."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, lambda rows: exact_duplicates(rows).where("not kept").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each linked group."""
-    dropped = jaccard_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, lambda rows: jaccard_components(rows).where("doc_id <> component_id").select("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
