@@ -17,6 +17,7 @@ from roverlake.llm.mixing import mix_sources
 from roverlake.llm.repeated_passages import remove_repeated_passages
 from roverlake.llm.secrets import find_secrets
 from roverlake.llm.term_fingerprints import compare_with_edits
+from roverlake.llm.token_alignment import align_documents
 from roverlake.llm.token_files import read_token_files, write_token_files
 from roverlake.session import scratch_path
 
@@ -80,3 +81,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def term_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it."""
     return compare_with_edits(documents(spark, root))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    return align_documents(documents(spark, root), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
