@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roverlake.llm import text_quality as quality
 from roverlake.llm.block_names import exact_duplicates
 from roverlake.llm.byte_bpe import encode_documents
 from roverlake.llm.jaccard_join import jaccard_components
@@ -86,3 +87,12 @@ def term_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
     return align_documents(documents(spark, root), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality, learned from documents
+    labelled good that are not held out, and from unlabelled ones."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
+    found = quality.score_quality(docs, quality.train(*quality.learning_sample(docs, labels)))
+    return found.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
