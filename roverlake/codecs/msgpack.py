@@ -188,7 +188,7 @@ def iter_map_arrays(blob: bytes, wanted=None):
     Values that are not lists are ignored.  Call :func:`check` first when
     a malformed file must yield nothing at all."""
     b = memoryview(blob)
-    n, i = _container_header(b, 0, "map")
+    n, i = container_header(b, 0, "map")
     for _ in range(n):
         key, i = _decode(b, i)
         if wanted is not None and key != wanted:
@@ -197,7 +197,7 @@ def iter_map_arrays(blob: bytes, wanted=None):
         if not _is_array(b[i]):
             i = _skip(b, i)
             continue
-        m, i = _container_header(b, i, "array")
+        m, i = container_header(b, i, "array")
         for index in range(m):
             value, i = _decode(b, i)
             yield key, index, value
@@ -207,7 +207,7 @@ def _is_array(t: int) -> bool:
     return 0x90 <= t <= 0x9F or t in (0xDC, 0xDD)
 
 
-def _container_header(b: memoryview, i: int, kind: str):
+def container_header(b: memoryview, i: int, kind: str):
     if i >= len(b):
         raise MessagePackError("truncated")
     t = b[i]
@@ -260,3 +260,96 @@ def _skip_items(b: memoryview, i: int, n: int) -> int:
     for _ in range(n):
         i = _skip(b, i)
     return i
+
+
+def _layout() -> list[tuple[int, int, int, int]]:
+    """Per type byte: bytes that follow it, values that follow it, the width
+    of a length after it, and the values per unit of that length (0: the
+    length counts bytes).  A width of -1 marks the one unused type byte."""
+    steps = [(0, 0, 0, 0)] * 256
+    for t in range(16):
+        steps[0x80 + t] = (0, 2 * t, 0, 0)
+        steps[0x90 + t] = (0, t, 0, 0)
+    for t in range(32):
+        steps[0xA0 + t] = (t, 0, 0, 0)
+    for t, (_, size) in _FIXED.items():
+        steps[t] = (size, 0, 0, 0)
+    for t, (kind, _, width) in _LENGTHS.items():
+        steps[t] = (0, 0, width, {"array": 1, "map": 2}.get(kind, 0))
+    for k in range(5):  # extensions of fixed size, and a byte for their kind
+        steps[0xD4 + k] = (1 + (1 << k), 0, 0, 0)
+    for k in range(3):
+        steps[0xC7 + k] = (1, 0, 1 << k, 0)
+    steps[0xC1] = (0, 0, -1, 0)
+    return steps
+
+
+_STEPS = _layout()
+
+
+def value_end(blob: bytes, i: int, n: int = 1) -> int:
+    """Where ``n`` values that start at ``i`` end, extensions included.
+    Nothing is built and nesting costs no stack; a value that is cut off
+    raises MessagePackError."""
+    size = len(blob)
+    while n:
+        if i >= size:
+            raise MessagePackError("truncated")
+        follows, values, width, unit = _STEPS[blob[i]]
+        i += 1 + follows
+        n += values - 1
+        if width:
+            if width < 0:
+                raise MessagePackError("unused type byte 0xc1")
+            at = i - follows
+            length = int.from_bytes(blob[at:at + width], "big")
+            i += width
+            if unit:
+                n += unit * length
+            else:
+                i += length
+    if i > size:
+        raise MessagePackError("truncated")
+    return i
+
+
+def map_fields(blob: bytes, i: int, wanted) -> dict:
+    """The ``wanted`` fields of the map at ``i``; others are stepped over.  A
+    field that holds an extension or a string that is not UTF-8 is left out."""
+    n, i = container_header(blob, i, "map")
+    found = {}
+    for _ in range(n):
+        value = value_end(blob, i)
+        end = value_end(blob, value)
+        try:
+            key, _ = _decode(blob, i)
+            if isinstance(key, str) and key in wanted:
+                found[key], _ = _decode(blob, value)
+        except (MessagePackError, UnicodeDecodeError, RecursionError):
+            pass
+        i = end
+    return found
+
+
+def is_map(blob: bytes, i: int) -> bool:
+    return 0x80 <= blob[i] <= 0x8F or blob[i] in (0xDE, 0xDF)
+
+
+def list_header(n: int) -> bytes:
+    """The bytes that open a list of ``n`` values."""
+    out = bytearray()
+    _header(n, out, 0x90, 15, (None, 0xDC, 0xDD))
+    return bytes(out)
+
+
+def kind_of(t: int) -> str:
+    """What kind of value a type byte opens."""
+    if t <= 0x7F or t >= 0xE0 or 0xCC <= t <= 0xD3:
+        return "integer"
+    if t in (0xCA, 0xCB):
+        return "float"
+    if t in _LENGTHS:
+        return {"str": "string", "bin": "binary", "array": "list"}.get(_LENGTHS[t][0], "map")
+    if t < 0xC0:
+        return "map" if t < 0x90 else "list" if t < 0xA0 else "string"
+    return {0xC0: "nil", 0xC2: "boolean", 0xC3: "boolean"}.get(t, "extension")

@@ -107,6 +107,14 @@ CONVERTED = T.StructType([
     T.StructField("n_rows", T.LongType(), False),
 ])
 
+# Raw sample logs, one whole file per row.
+SAMPLE_LOGS = T.StructType([
+    T.StructField("run_id", T.StringType(), False),
+    T.StructField("log", T.StringType(), False),
+    T.StructField("chunk_no", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), False),
+])
+
 # Body of one odometry pose file (JSON).  Covariance is 6 x 6, translation
 # holds three values and dataEstimated seven flags.
 POSE_BODY = T.StructType([
@@ -141,6 +149,7 @@ TABLES = {
     "odometry_json": ODOMETRY_JSON,
     "log_files": LOG_FILES,
     "converted": CONVERTED,
+    "sample_logs": SAMPLE_LOGS,
 }
 
 # The four flat stream tables that make up a run's KPI bundle.
