@@ -24,7 +24,8 @@ from roverlake.llm.storage import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
-BLOCKS = 4096  # most blocks of one source
+BLOCKS = 4096  # fewest blocks of one source
+BLOCK_DOCS = 1 << 14  # with more documents than so many a block, there are more blocks
 SHARD_WORDS = 50_000_000
 BROADCAST_ROWS = 200_000  # about 30 MB of plan
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,7 +86,7 @@ def shard_ranges(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 17,
-                blocks: int = BLOCKS, shard_words: int = SHARD_WORDS) -> DataFrame:
+                blocks: int | None = None, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Decide how often the mix takes each document, and into which shards.
 
     Reads ``doc_id``, ``source`` and ``text``; any further columns are kept
@@ -94,8 +95,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     wanted of the source), ``taken`` (size times repeats, at most ``most``) and
     ``shards`` (one entry per repeat).  A document without words is taken as
     often as its place in its source says, at no cost.  Repeated rows are
-    documents of their own; a null source is a source.
+    documents of their own; a null source is a source.  Blocks grow in number
+    with the documents, so that shards can be filled evenly at any size.
     """
+    if blocks is None:
+        blocks = BLOCKS << max(0, (docs.count() // (BLOCKS * BLOCK_DOCS)).bit_length())
     made = ["size", "source_size", "target", "taken", "shards"]
     others = [c for c in docs.columns if c not in {*made, "doc_id", "source"} and not c.startswith("_mix_")]
     sized = docs.select("doc_id", "source", *others, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
