@@ -14,11 +14,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,10 @@ from roverlake.llm.words import slices, text_buffers
 
 BLOCK_IDS = 1 << 20
 COUNTED = 1 << 20  # ids below this are ranked by a table of counts
-REMEMBERED = 400_000  # about how many words' ids a worker keeps
+REMEMBERED = 400_000  # about how many words' ids a worker keeps, and as many older ones
 TEXT_BYTES = 4 << 20  # texts are encoded together up to this size
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then ASCII signs other than the apostrophe
+LETTER_AND_SIGN = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"  # an ASCII sign after a letter, but for the apostrophe
+SMALL_LETTERS = "^[a-zß-öø-ÿ]+$"
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1  # bytes of the four ranks under a control byte
 BLOCK = ("part int, block int, before long, n_ids long, doc_ids array<long>, sizes binary, ids_by_rank binary, "
          "control binary, ranks binary")
@@ -69,12 +69,31 @@ def unpack(ids_by_rank: bytes, control: bytes, data: bytes, count: int) -> np.nd
     return np.frombuffer(ids_by_rank, dtype="<u4")[ranks.view("<u4").ravel()]
 
 
+class WordMemory:
+    """Ids of words: all of them in one array, and where each word's lie."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Words that are new here; the ids of word k end at ends[k]."""
+        self.number.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words one after the other, and where each word's end."""
+        each = pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), pa.array(self.ids)).take(pa.array(numbers))
+        return each.flatten().to_numpy(), each.offsets.to_numpy()[1:].astype(np.int64) - each.offsets[0].as_py()
+
+
 class WordEncoder:
     """The tokenizers library behind a memory of words.
 
     For tokenizers that lower-case, drop white space, keep letters apart from
-    other signs and mark the end of a word.  Cutting such texts at single spaces
-    changes no id: no token reaches over a space.
+    other signs and mark the end of a word.  No token reaches over a space, nor
+    from a letter to a sign, so texts are cut there without a change of ids.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -87,53 +106,59 @@ class WordEncoder:
         self.closes = np.zeros(self.plain.get_vocab_size(), dtype=bool)
         suffix = self.plain.model.end_of_word_suffix
         self.closes[[number for token, number in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known, self.older = WordMemory(), WordMemory()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as one text; a token belongs to the word it starts in."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
+        ends = np.cumsum([len(word) + 1 for word in words])
         places = np.fromiter((place for place, _ in found.offsets), dtype=np.int64, count=len(found.ids))
-        cuts, ids = np.searchsorted(places, starts).tolist(), found.ids
-        self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(words, cuts, cuts[1:]))
+        self.known.add(words, np.array(found.ids, "<u4"), np.searchsorted(places, ends))
 
     def _learn_letters(self, words: list[str]) -> None:
         """The same for words of lower-case letters only, which end where a token closes a word."""
-        ids = self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-        cuts = [0, *(np.flatnonzero(self.closes[ids]) + 1).tolist()]
-        self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
-
-    def _learn_all(self, words: list[str]) -> None:
-        known, parts, others = self.known, {}, set()
-        for word in words:
-            if found := LETTERS.fullmatch(word):
-                parts[word] = found[1].lower(), found[2]
-            else:
-                others.add(word)
-        others.update(tail for _, tail in parts.values())
-        for new, learn in ((sorted(others.difference(known)), self._learn),
-                           (list({stem for stem, _ in parts.values()}.difference(known)), self._learn_letters)):
-            for first in range(0, len(new), 10_000):
-                learn(new[first:first + 10_000])
-        known.update([(word, known[stem] + known[tail]) for word, (stem, tail) in parts.items()])
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer does not mark the end of every word")
+        self.known.add(words, ids, ends)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Places of words in the newer memory.  Those that only the older one
+        holds are taken over; when the newer one is full, it becomes the older."""
+        if len(self.known.number) > REMEMBERED:
+            self.known, self.older = WordMemory(), self.known
+        found = _places(self.known, words.to_pylist())
+        missing = np.flatnonzero(found < 0)
+        new = words.take(pa.array(missing))
+        earlier = _places(self.older, new.to_pylist())
+        again = pa.array(earlier >= 0)
+        self.known.add(new.filter(again).to_pylist(), *self.older.ids_of(earlier[earlier >= 0]))
+        others = new.filter(pc.invert(again))
+        letters = pc.match_substring_regex(others, SMALL_LETTERS)
+        for some, learn in ((others.filter(letters).to_pylist(), self._learn_letters), (others.filter(pc.invert(letters)).to_pylist(), self._learn)):
+            for first in range(0, len(some), 10_000):
+                learn(some[first:first + 10_000])
+        found[missing] = _places(self.known, new.to_pylist())
+        return found
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """Ids of each text (null counts as empty), without special tokens, then ``end``."""
-        cut = pc.split_pattern(texts.fill_null(""), " ")
+        texts = texts.fill_null("")
+        cut = pc.ascii_lower(pc.replace_substring_regex(texts, LETTER_AND_SIGN, r"\1 \2"))
+        # A capital may not combine with a mark where the small letter does, and special tokens are names between signs.
+        cut = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, r"\pM|<\|"), texts, cut), " ")
         places = cut.flatten().dictionary_encode()
-        words, known = places.dictionary.to_pylist(), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        self._learn_all([word for word in words if word not in known])
-        each = [*map(known.__getitem__, words), (end,)]
-        sizes = np.fromiter(map(len, each), dtype=np.int64, count=len(each))
-        ids, starts = np.fromiter(chain.from_iterable(each), dtype="<u4", count=sizes.sum()), np.cumsum(sizes) - sizes
-        ends = np.cumsum(pc.list_value_length(cut).to_numpy())
-        sequence = np.insert(places.indices.to_numpy().astype(np.int64), ends, len(words))  # each text's words, then the end
-        long = sizes[sequence]
-        after = np.cumsum(long)
-        all_ids = ids[np.repeat(starts[sequence] - after + long, long) + np.arange(after[-1])]
-        return np.split(all_ids, after[ends + np.arange(len(ends))][:-1])
+        numbers = self._numbers(places.dictionary)  # before the memory is read: this may start a new one
+        ids, ends = self.known.ids_of(numbers[places.indices.to_numpy()])
+        of_text = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(cut).to_numpy())]
+        with_ends = np.insert(ids, of_text, np.uint32(end))
+        return np.split(with_ends, (of_text + np.arange(1, len(of_text) + 1))[:-1])
+
+
+def _places(memory: WordMemory, words: list[str]) -> np.ndarray:
+    """Where the memory holds each word, -1 where it does not."""
+    return np.fromiter(map(memory.number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
 
 
 @lru_cache(maxsize=1)

@@ -6,8 +6,10 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from roverlake.llm import token_files
 from roverlake.llm.token_files import pack, read_token_files, unpack, write_token_files
 
 TOKENIZER = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
@@ -37,6 +39,23 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, data_root):
         start += len(ids)
 
 
+def test_words_remembered_and_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 20)
+    encoder, theirs = token_files.WordEncoder(TOKENIZER), Tokenizer.from_str(TOKENIZER)
+    texts = [f"Word{i % 30} words, w{'x' * (i % 50)} ({ODD[i % len(ODD)]})" for i in range(200)]
+    for first in range(0, 200, 10):
+        found = encoder.encode(pa.array(texts[first:first + 10]), 1)
+        assert [x.tolist() for x in found] == [theirs.encode(t, add_special_tokens=False).ids + [1] for t in texts[first:first + 10]]
+
+
+def test_missing_ids_and_clashing_columns(spark):
+    path = tempfile.mkdtemp() + "/tokens"
+    rows = [(2, "b", "x"), (None, "a a", "y"), (None, None, None)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string, ids string"), TOKENIZER, path)
+    found = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, None, 2] and sorted(r.n_tokens for r in found) == [1, 2, 3]
+
+
 def test_empty_table(spark):
     path = tempfile.mkdtemp() + "/tokens"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER, path)
