@@ -105,12 +105,6 @@ def normalized(values: Column) -> Column:
     return bind(stats, a=values)
 
 
-def column_times(h: str = "horizontal_size") -> Column:
-    """Per pixel i, the microseconds of column i mod H, as a list."""
-    return F.transform(F.col("distances"),
-                       lambda _, i: F.col("timestamps")[i % F.col(h)]["microseconds"])
-
-
 def stacked_channels() -> Column:
     """distances[i], remissions[i], timestamps[i mod H] (as double), for
     every pixel i, flattened into one list of V*H*3 values."""

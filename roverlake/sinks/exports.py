@@ -11,7 +11,6 @@ Parquet beside them, under names starting with ``_``.
 
 from __future__ import annotations
 
-import json
 import os
 
 import numpy as np
@@ -83,7 +82,7 @@ def export_depth_preview(frames: DataFrame, out_root: str) -> DataFrame:
         return {"path": row["path"], "run_id": row["run_id"], "t_us": row["t_us"]}
 
     def encode(row):
-        values = np.array([np.nan if v is None else v for v in row["values"]], dtype="f8")
+        values = np.asarray(row["values"], dtype="f8")
         return encode_tiff(values.reshape(int(row["vertical_size"]), int(row["horizontal_size"])),
                            row["header"])
 
@@ -105,8 +104,7 @@ def export_cloud_ply(clouds: DataFrame, out_root: str) -> DataFrame:
     schema = "path STRING, run_id STRING, t_us BIGINT, status STRING, n_points BIGINT"
 
     def encode(row):
-        return encode_ply(np.array([np.nan if v is None else v for v in row["xyz"]],
-                                   dtype="f4").reshape(-1, 3))
+        return encode_ply(np.asarray(row["xyz"], dtype="f4").reshape(-1, 3))
 
     def report(row, _n):
         return {"path": row["path"], "run_id": row["run_id"], "t_us": row["t_us"],
@@ -152,8 +150,3 @@ def export_orientation_json(orientations: DataFrame, out_root: str) -> DataFrame
     return win.select("path", F.col("time.microseconds").alias("t_us"),
                       F.col("orientation.re").alias("re"), F.col("orientation.im").alias("im"),
                       F.col("position.data").alias("position"))
-
-
-def header_text(fields: dict) -> str:
-    """The JSON header of a depth frame, as stored in the TIFF."""
-    return json.dumps({k: fields[k] for k in DF.HEADER_FIELDS})

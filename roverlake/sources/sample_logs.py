@@ -11,10 +11,10 @@ through the driver.
 
 Only the requested stream is kept (every stream when none is named, with a
 ``stream`` column), and an optional range ``[start, end)`` of list
-positions; ``seq`` is the sample's position in its log's list.  A file
-whose bytes are not valid MessagePack, or whose top level is not a map, is
-reported in a ``reason`` row by :func:`scan_log_errors` instead of failing
-the job.
+positions; ``seq`` is the sample's position in its log's list.  One walk over
+a file checks it whole and tells where its samples lie; only those asked for
+are decoded.  A file that is not a map from stream names to lists of samples
+gives no rows; :func:`scan_log_errors` lists such files with the reason.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roverlake.codecs.msgpack import MessagePackError, check, iter_map_arrays
+from roverlake.codecs.log_file import read_log
+from roverlake.codecs.msgpack import MessagePackError, map_fields
 
 SUFFIX = ".msgpack"
 
@@ -41,19 +42,6 @@ def _names(path: str) -> tuple[str, str]:
     return parts[-2], parts[-1][:-len(SUFFIX)] if parts[-1].endswith(SUFFIX) else parts[-1]
 
 
-def _problem(content: bytes) -> str | None:
-    """Why a log file cannot be read, or None.  The file is walked without
-    building its samples, so a bad file yields no rows at all."""
-    try:
-        check(content)
-    except (MessagePackError, UnicodeDecodeError) as err:
-        return f"bad_bytes: {err}"
-    first = content[0] if content else None
-    if first is None or not (0x80 <= first <= 0x8F or first in (0xDE, 0xDF)):
-        return "not_a_map"
-    return None
-
-
 def scan_logs(spark: SparkSession, logs_glob: str, sample_schema: T.StructType,
               stream: str | None = None, start: int | None = None, end: int | None = None,
               batch_rows: int = 1024) -> DataFrame:
@@ -71,31 +59,30 @@ def scan_logs(spark: SparkSession, logs_glob: str, sample_schema: T.StructType,
     def rows_of(run_id: str, log_name: str, content: bytes) -> Iterator[dict]:
         # Samples are decoded one at a time, so a large log is never held
         # as Python objects all at once.
-        for name, seq, sample in iter_map_arrays(content, stream):
-            if not isinstance(name, str) or (start is not None and seq < start):
-                continue
-            if end is not None and seq >= end:
+        for name, (bounds, _) in read_log(content).items():
+            if stream is not None and name != stream:
                 continue
-            s = sample if isinstance(sample, dict) else {}
-            row = {"run_id": run_id, "log": log_name, "seq": seq}
-            if stream is None:
-                row["stream"] = name
-            row.update({f: s.get(f) for f in fields})
-            yield row
+            for seq in range(len(bounds) - 1)[start:end]:
+                row = {"run_id": run_id, "log": log_name, "seq": seq}
+                if stream is None:
+                    row["stream"] = name
+                found = map_fields(content, bounds[seq], fields)
+                row.update({f: found.get(f) for f in fields})
+                yield row
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
-                if _problem(content) is not None:
+                try:
+                    for row in rows_of(*_names(path), content):
+                        rows.append(row)
+                        if len(rows) >= batch_rows:
+                            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                            rows = []
+                except MessagePackError:  # raised before the first row of a file
                     continue
-                run_id, log_name = _names(path)
-                for row in rows_of(run_id, log_name, content):
-                    rows.append(row)
-                    if len(rows) >= batch_rows:
-                        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                        rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
@@ -114,10 +101,11 @@ def scan_log_errors(spark: SparkSession, logs_glob: str) -> DataFrame:
             bad = []
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
-                reason = _problem(content)
-                if reason is not None:
+                try:
+                    read_log(content)
+                except MessagePackError as problem:
                     run_id, log_name = _names(path)
-                    bad.append({"run_id": run_id, "log": log_name, "reason": reason})
+                    bad.append({"run_id": run_id, "log": log_name, "reason": str(problem)})
             if bad:
                 yield pa.RecordBatch.from_pylist(bad, schema=arrow_schema)
 

@@ -8,7 +8,6 @@ expressions.  Each file is read by one task (a file cannot be split).
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -56,10 +55,6 @@ def _quote(text: str) -> str:
     return re.escape(text)
 
 
-def header_fields(header: str) -> dict:
-    return json.loads(header)
-
-
 def depth_frames_from_tiffs(spark: SparkSession, root: str) -> DataFrame:
     """Exported three-channel depth TIFFs below ``root`` as a frame table:
     ``distances`` and ``remissions`` from channels 0 and 1, ``timestamps``

@@ -3,8 +3,8 @@ arrive, emit each (run, log, stream) input that has no conversion output,
 once.
 
 Listing rows are read as a stream of Parquet files; each micro-batch is
-anti-joined with the conversion table (a static table, read again for
-every micro-batch), and repeated inputs are dropped with streaming
+anti-joined with the conversion table (as it was when the query started),
+and repeated inputs are dropped with streaming
 de-duplication, whose state (one key per pending input) lives in the
 checkpoint.  The file sink commits atomically, so restarts neither lose
 nor repeat an input, and only listing files not yet read are processed.
