@@ -29,7 +29,8 @@ def finite(*values: str | Column) -> Column:
 
 def fixed_pairs(gps_position: DataFrame, gps_solution: DataFrame, odometry: DataFrame) -> DataFrame:
     """GPS positions taken under RTK fix with the closest odometry sample:
-    ``run_id, seq, t_us``, the position ``gx, gy, gz`` and the sample's ``ox, oy, oz``.
+    ``run_id, seq, t_us``, the position ``gx, gy, gz``, and the sample's
+    ``sample_seq`` and ``ox, oy, oz``.
 
     The status of a position is the last one at or before its time.  Rows with
     a missing, NaN or infinite coordinate do not take part, nor do positions
@@ -41,7 +42,7 @@ def fixed_pairs(gps_position: DataFrame, gps_solution: DataFrame, odometry: Data
     found = with_nearest(positions, {"sample": samples, "status": status}, both=["status"])
     near = F.abs(F.col("sample.t_us") - F.col("t_us")) <= PAIRED_US
     return found.where(near & (F.col("status.before.position_type") == FIXED)).select(
-        "run_id", "seq", "t_us", *("g" + a for a in AXES), *(F.col("sample." + a).alias("o" + a) for a in AXES))
+        "run_id", "seq", "t_us", F.col("sample.seq").alias("sample_seq"), *("g" + a for a in AXES), *(F.col("sample." + a).alias("o" + a) for a in AXES))
 
 
 def alignment_error(pairs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roverlake.operators import fusion
 from roverlake.operators import tracks as K
 from roverlake.session import scratch_path
 from roverlake.sinks.files import store_table
@@ -33,3 +34,10 @@ def fix_outages(spark: SparkSession, root: str) -> DataFrame:
     found = outages.join(K.outage_distance(outages, t.odometry), ["run_id", "first_seq"], "left")
     return found.join(K.outage_drift(outages, _pairs(spark, t)), ["run_id", "first_seq"], "left").select(
         "run_id", "first_seq", "start_us", "end_us", "n_statuses", F.coalesce("distance_m", F.lit(0.0)).alias("distance_m"), "drift_m")
+
+
+def fused_track(spark: SparkSession, root: str) -> DataFrame:
+    """One smooth track per run from odometry and RTK-fixed GPS together, in
+    the GPS frame that all runs share."""
+    t = TableSet(spark, root)
+    return fusion.fused_track(t.odometry, _pairs(spark, t))
