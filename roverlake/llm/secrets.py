@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roverlake.functions.depth import bind
+
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -25,6 +27,7 @@ BASE = ("assign", "access", "hex")
 SCOPE_CHARS = 400  # how far from an access identifier its other parts may lie
 
 _SPAN = "array<struct<start: bigint, kind: int, until: bigint>>"
+_TOGETHER = 100  # matches are placed in groups of this many: what a running aggregate holds is copied at every step
 
 
 def _spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 1) -> Column:
@@ -34,16 +37,29 @@ def _spans(text: Column, pattern: str, kind: int, group: int = 0, least: int = 1
     pieces = F.transform(F.split(text, pattern, -1), F.length)
     matches = F.arrays_zip(F.transform(F.regexp_extract_all(text, quoted, F.lit(0)), F.length).alias("size"),
                            F.transform(F.regexp_extract_all(text, quoted, F.lit(group)), F.length).alias("part"), pieces.alias("gap"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("found"))
+    none = F.array().cast(_SPAN)
+
+    def after(at: Column, match: Column) -> Column:
+        return at + match["gap"] + F.coalesce(match["size"], F.lit(0))
 
     def step(done: Column, match: Column) -> Column:
-        first = done["at"] + match["gap"]
-        until = first + F.coalesce(match["size"], F.lit(0))
-        span = F.struct(first.alias("start"), F.lit(kind).alias("kind"), until.alias("until"))
+        span = F.struct((done["at"] + match["gap"]).alias("start"), F.lit(kind).alias("kind"), after(done["at"], match).alias("until"))
         keep = F.coalesce(match["part"] >= least, F.lit(False))  # the last piece has no match after it
-        return F.struct(until.alias("at"), F.when(keep, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+        return F.struct(after(done["at"], match).alias("at"), F.when(keep, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+
+    def grouped(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / _TOGETHER).cast("int")), lambda g: F.slice(matches, g * _TOGETHER + 1, _TOGETHER))
+
+    def placed(groups: Column) -> Column:
+        zero = F.lit(0).cast("long")
+        lengths = F.transform(groups, lambda group: F.aggregate(group, zero, after))
+        starts = F.aggregate(lengths, F.array(zero), lambda ends, n: F.concat(ends, F.array(F.element_at(ends, -1) + n)))
+        return F.flatten(F.zip_with(groups, F.slice(starts, F.lit(1), F.size(groups)), lambda group, at: F.aggregate(
+            group, F.struct(at.alias("at"), none.alias("found")), step)["found"]))
 
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, step)["found"]).otherwise(F.array().cast(_SPAN))
+    groups = bind(lambda bound: grouped(bound["all"]), all=matches)
+    spans = bind(lambda bound: placed(bound["groups"]), groups=groups)
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:

@@ -3,6 +3,7 @@ for the test."""
 
 import hashlib
 import re
+import time
 
 from roverlake.llm.secrets import find_secrets
 
@@ -35,3 +36,17 @@ def test_spans_and_links(spark):
     assert by_id[9].n_linked == 2 and "secret_key:22:62,endpoint:63:87" in by_id[9].spans
     assert by_id[10].n_linked == by_id[11].n_linked == 0
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_time_grows_with_the_matches(spark):
+    """A list of made-up checksums; twice the lines must not take four times as long."""
+    took = []
+    for lines in (1000, 25_000, 50_000):
+        text = "\n".join(f"{i:032x} file{i}" for i in range(lines))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+        start = time.monotonic()
+        (row,) = find_secrets(docs).collect()
+        took.append(time.monotonic() - start)
+        listed = ",".join(f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]{24,}", text))
+        assert row.n_hex == lines and row.spans == listed
+    assert took[2] < 3 * took[1] + 2, took
