@@ -9,6 +9,8 @@ keeps it; hashes tell that, and no text moves.  The others, each different one
 once, are dealt to shards by anchor.  A shard sorts all suffixes of its stretches
 by induction; neighbours with a common prefix of ``length`` bytes are one
 repeated string, and the first document that holds it is the one that keeps it.
+A whole text that an earlier document has too is removed as one passage; copies
+of a text alone make no anchor common.
 An anchor whose stretches exceed a shard, as where a common passage ends in ever
 different text, goes to no shard: its strings are grouped one by one.
 """
@@ -16,7 +18,7 @@ different text, goes to no shard: its strings are grouped one by one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roverlake.llm.bitmaps import bitmap_of, in_bitmap
-from roverlake.llm.storage import stored
+from roverlake.llm.storage import in_few_files, passing_tables, stored
 from roverlake.llm.suffix_arrays import shares_prefix, suffix_array
 from roverlake.llm.words import mix, powers, slices, text_buffers
 
@@ -84,26 +86,26 @@ def _stretches(column: pa.Array, length: int, gram: int) -> Iterator[tuple[np.nd
 
 
 def _distinct(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One position of every key, in the keys' order, and the key's first and
-    last document."""
+    """One position of every key, in the keys' order, and the least and greatest
+    place among its own."""
     order = np.argsort(keys)
     cuts = np.flatnonzero(np.concatenate(([True], keys[order[1:]] != keys[order[:-1]])))
     return order[cuts], np.minimum.reduceat(places[order], cuts), np.maximum.reduceat(places[order], cuts)
 
 
 def _shared_anchors(texts: DataFrame, length: int, gram: int) -> np.ndarray:
-    """Bitmap of the anchors that occur in two or more documents.
+    """Bitmap of the anchors that occur in two or more different texts.
 
     A task sends four bytes for each different anchor, packed by bucket, and
-    sends an anchor twice if it has met it in two documents.  There are 16 to 32
+    sends an anchor twice if it has met it in two texts.  There are 16 to 32
     buckets for each of the session's shuffle partitions.
     """
     bits = min(20, (16 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
     buckets, slots = 1 << bits, 1 << BITMAP_BITS - bits
 
-    def packed(anchors: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
+    def packed(anchors: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
         anchor = np.concatenate(anchors)
-        one, low, high = _distinct(anchor, np.concatenate(places))
+        one, low, high = _distinct(anchor, np.concatenate(owners))
         anchor = np.repeat(anchor[one], 1 + (low != high))
         cuts = np.searchsorted(anchor >> np.uint64(64 - bits), np.arange(buckets + 1, dtype=np.uint64))
         codes = (anchor >> np.uint64(32 - bits)).astype("<u4")  # the 32 bits after those of the bucket
@@ -113,18 +115,18 @@ def _shared_anchors(texts: DataFrame, length: int, gram: int) -> np.ndarray:
         return batch.filter(pa.array(np.diff(cuts) > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors, places, held = [], [], 0
+        anchors, owners, held = [], [], 0
         for batch in batches:
-            place = batch.column(0).to_numpy()
+            same = batch.column(0).to_numpy()
             for row, anchor, *_ in _stretches(batch.column(1), length, gram):
                 anchors.append(anchor)
-                places.append(place[row])
+                owners.append(same[row])
                 held += len(row)
                 if held >= HELD:
-                    yield packed(anchors, places)
-                    anchors, places, held = [], [], 0
+                    yield packed(anchors, owners)
+                    anchors, owners, held = [], [], 0
         if held:
-            yield packed(anchors, places)
+            yield packed(anchors, owners)
 
     def repeated(table: pa.Table) -> pa.Table:
         codes = np.sort(np.frombuffer(b"".join(table["codes"].to_pylist()), dtype="<u4"))
@@ -132,7 +134,7 @@ def _shared_anchors(texts: DataFrame, length: int, gram: int) -> np.ndarray:
         seen[codes[1:][codes[1:] == codes[:-1]] >> np.uint32(32 + bits - BITMAP_BITS)] = True
         return pa.table({"bucket": table["bucket"][:1], "seen": pa.array([np.packbits(seen, bitorder="little").tobytes()], pa.binary())})
 
-    found = (texts.select("place", "text").mapInArrow(run, "bucket int, codes binary")
+    found = (texts.select("same", "text").mapInArrow(run, "bucket int, codes binary")
              .groupBy("bucket").applyInArrow(repeated, "bucket int, seen binary").toArrow())
     bitmap = np.zeros((buckets, slots // 8), dtype=np.uint8)
     for bucket, seen in zip(found["bucket"].to_pylist(), found["seen"].to_pylist()):
@@ -198,31 +200,36 @@ def first_holders(contents: list[bytes], low: np.ndarray, length: int) -> list[t
     return out
 
 
-def _string_holders(kinds: DataFrame, length: int) -> DataFrame:
+def _string_holders(kinds: DataFrame, length: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """What ``first_holders`` tells, string by string, for stretches of any
     total size: kind, offset, count, holder."""
     cut = F.expr(f"transform(sequence(1, length(content) - {length - 1}), i -> substring(content, i, {length}))")
     strings = kinds.select("kind", "low", "high", F.posexplode(cut).alias("offset", "string"))
     # Stored, so that the join can split a string that very many stretches hold.
-    holders = stored(strings.groupBy("string").agg(F.min("low").alias("holder"), F.max("high").alias("last"))
-                     .where("holder < last").select("string", "holder"), "strings")
+    holders = store(strings.groupBy("string").agg(F.min("low").alias("holder"), F.max("high").alias("last"))
+                    .where("holder < last").select("string", "holder"), "strings")
     return strings.join(holders, "string").where("holder < high").select(
         "kind", F.col("offset").cast("long").alias("offset"), F.lit(1).cast("long").alias("count"), "holder")
 
 
-def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, shard_bytes: int) -> DataFrame:
-    """Covered bytes of every document: place, tie, begin, until."""
-    anchors = stored(stretches.groupBy("anchor").agg(
-        F.min("kind").alias("kind"), F.max("kind").alias("other"), F.min("place").alias("low"), F.max("place").alias("high")).where("low < high"), "anchors")
-    equal = anchors.where("kind = other").select("kind", F.lit(0).cast("long").alias("offset"), F.lit(None).cast("long").alias("count"), F.col("low").alias("holder"))
-    kinds = stored(_contents(texts, bitmap_of(anchors.where("kind <> other"), F.col("anchor")), length, gram), "stretch-kinds")
+def _copies(texts: DataFrame, length: int) -> DataFrame:
+    """Texts that an earlier document has too, covered from end to end: place,
+    tie, begin, until."""
+    rows = texts.select("place", "tie", "same", F.octet_length("text").cast("long").alias("until")).where(F.col("until") >= length)
+    firsts = rows.groupBy("same", "until").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").drop("high")
+    return rows.join(firsts, ["same", "until"]).where("low < place").select("place", "tie", F.lit(0).cast("long").alias("begin"), "until")
+
+
+def _holders(kinds: DataFrame, length: int, shard_bytes: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Runs of string starts in the stretches of ``kinds`` whose string an
+    earlier document has: kind, offset, count, holder."""
     total = kinds.agg(F.sum(F.length("content"))).first()[0] or 0
     shards = total // shard_bytes + 1
     # At most one anchor for each shard.
-    large = stored(kinds.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes")).where(F.col("bytes") > shard_bytes).select("anchor"), "large-anchors")
-    found = equal
+    large = store(kinds.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes")).where(F.col("bytes") > shard_bytes).select("anchor"), "large-anchors")
+    single = None
     if not large.isEmpty():
-        found = found.unionAll(_string_holders(kinds.join(F.broadcast(large), "anchor"), length))
+        single = _string_holders(kinds.join(F.broadcast(large), "anchor"), length, store)
         kinds = kinds.join(F.broadcast(large), "anchor", "left_anti")
 
     def run(table: pa.Table) -> pa.Table:
@@ -237,11 +244,26 @@ def _repeats(texts: DataFrame, stretches: DataFrame, length: int, gram: int, sha
         keep = holder < high[rows]
         return pa.table({"kind": table["kind"].take(pa.array(rows[keep])), "offset": offset[keep], "count": count[keep], "holder": holder[keep]})
 
-    sorted_ones = (kinds.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-                   .groupBy("shard").applyInArrow(run, "kind long, offset long, count long, holder long"))
+    found = (kinds.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+             .groupBy("shard").applyInArrow(run, "kind long, offset long, count long, holder long"))
+    return found if single is None else found.unionAll(single)
+
+
+def _repeats(texts: DataFrame, length: int, gram: int, shard_bytes: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Covered bytes of every document: place, tie, begin, until.  It depends on
+    the tables that ``store`` keeps."""
+    # Found twice, not stored: they take nearly as much room as the texts.
+    stretches = _shared_stretches(texts, _shared_anchors(texts, length, gram), length, gram)
+    anchors = store(stretches.groupBy("anchor").agg(
+        F.min("kind").alias("kind"), F.max("kind").alias("other"), F.min("place").alias("low"), F.max("place").alias("high")).where("low < high"), "anchors")
+    equal = anchors.where("kind = other").select("kind", F.lit(0).cast("long").alias("offset"), F.lit(None).cast("long").alias("count"), F.col("low").alias("holder"))
+    with passing_tables(texts.sparkSession) as keep:
+        kinds = keep(_contents(texts, bitmap_of(anchors.where("kind <> other"), F.col("anchor")), length, gram), "stretch-kinds")
+        different = store(_holders(kinds, length, shard_bytes, keep), "holders")
     begin = F.col("first") + F.col("offset")
-    return (stretches.select("place", "tie", "kind", "first", "starts").join(found.unionAll(sorted_ones), "kind").where("holder < place")
-            .select("place", "tie", begin.alias("begin"), (begin + F.coalesce("count", "starts") + (length - 1)).alias("until")))
+    parts = (stretches.select("place", "tie", "kind", "first", "starts").join(equal.unionAll(different), "kind").where("holder < place")
+             .select("place", "tie", begin.alias("begin"), (begin + F.coalesce("count", "starts") + (length - 1)).alias("until")))
+    return parts.unionAll(_copies(texts, length))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shard_bytes: int = SHARD_BYTES,
@@ -256,10 +278,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     document's parts and take nothing from each other.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("place"),
-                        F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
-    stretches = stored(_shared_stretches(texts, _shared_anchors(texts, length, gram), length, gram), "stretches")
-    covered = stored(_repeats(texts, stretches, length, gram, shard_bytes).groupBy("place", "tie").agg(
-        F.collect_set(F.struct("begin", "until")).alias("ranges")), "covered")  # no more than a text has bytes
+                        F.coalesce("text", F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
+    # Texts are told apart by ``tie`` too, but only where rows share an id.
+    alone = texts.groupBy("place").count().where("count > 1").isEmpty()
+    texts = texts.withColumn("tie", F.lit(0).cast("long") if alone else F.col("same"))
+    with passing_tables(docs.sparkSession) as store:
+        covered = stored(_repeats(texts, length, gram, shard_bytes, store).groupBy("place", "tie").agg(
+            F.collect_set(F.struct("begin", "until")).alias("ranges")), "covered")  # no more than a text has bytes
     some = bitmap_of(covered, F.xxhash64("place", "tie"))
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 
@@ -282,16 +307,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns][:5 + with_text], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:5 + with_text])
 
-    def split(found: bool):
-        """Rows that may have repeats, or those that have none."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hit = in_bitmap(some, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
-                yield batch.filter(pa.array(hit == found))
-        return run
-
-    marked = texts.select("doc_id", "place", "tie", "text", F.xxhash64("place", "tie").alias("h"))
-    kind = "doc_id long, place long, tie long, text string, h long"
-    touched = marked.mapInArrow(split(True), kind).join(covered, ["place", "tie"], "left").select("doc_id", "text", "ranges")
-    whole = marked.mapInArrow(split(False), kind).select("doc_id", "text", F.lit(None).cast("array<struct<begin: bigint, until: bigint>>").alias("ranges"))
-    return touched.mapInArrow(cut, result).unionAll(whole.mapInArrow(cut, result))
+    def hits(batch: pa.RecordBatch) -> np.ndarray:
+        return in_bitmap(some, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that may have repeats."""
+        for batch in batches:
+            yield batch.filter(pa.array(hits(batch)))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Results of the rows that have none."""
+        ranges = pa.list_(pa.struct([("begin", pa.int64()), ("until", pa.int64())]))
+        rest = (batch.filter(pa.array(~hits(batch))) for batch in batches)
+        return cut(pa.RecordBatch.from_arrays([*x.columns[:2], pa.nulls(x.num_rows, ranges)], ["doc_id", "text", "ranges"]) for x in rest)
+
+    key = F.xxhash64("place", "tie").alias("h")
+    found = (texts.select("doc_id", "place", "tie", "text", key).mapInArrow(touched, "doc_id long, place long, tie long, text string, h long")
+             .join(covered, ["place", "tie"], "left").select("doc_id", "text", "ranges").mapInArrow(cut, result))
+    return in_few_files(found.unionAll(texts.select("doc_id", "text", key).mapInArrow(whole, result)))

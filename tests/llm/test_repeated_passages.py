@@ -1,12 +1,15 @@
 """Removed bytes against a search for every string in all earlier documents."""
 
 import hashlib
+import os
 import random
 
 import pytest
 
 from roverlake.llm import repeated_passages
 from roverlake.llm.repeated_passages import remove_repeated_passages
+from roverlake.llm.storage import stored
+from roverlake.session import ensure_checkpoint_dir, plain_path
 
 
 def brute_force(rows, length):
@@ -67,3 +70,19 @@ def test_odd_rows(spark):
     rows = [(2, text), (2, text), (None, text), (3, text + "é")]
     found = remove_repeated_passages(spark.createDataFrame(rows, schema), with_text=True).collect()
     assert sorted((r.doc_id or 9, r.n_removed, bytes(r.kept)) for r in found) == [(2, 0, text.encode())] * 2 + [(3, 60, "é".encode()), (9, 60, b"")]
+
+
+def test_keeps_no_table_that_the_result_does_not_read(spark):
+    folder = plain_path(ensure_checkpoint_dir(spark))
+    before = set(os.listdir(folder))
+    rows = [(i, "0123456789" * 6 + str(i) * 3) for i in range(20)] + [(20, "0123456789" * 6 + "000")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = set(os.listdir(folder)) - before
+    assert [x.rsplit("-", 1)[0] for x in left] == ["roverlake-covered"]
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == brute_force(rows, 50)
+
+
+def test_stored_tables_have_few_files(spark):
+    table = stored(spark.range(4000).repartition(400), "numbers")
+    assert len(table.inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+    assert table.agg({"id": "sum"}).first()[0] == 3999 * 2000
