@@ -9,35 +9,57 @@ to the storage's retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roverlake.operators.chunks import EXPORT_NAMES
-from roverlake.session import plain_path, scratch_label
+from roverlake.session import conf_int, scratch_label
+from roverlake.sinks.files import file_store
 
 RELEASES = "release STRING, published_us BIGINT"
 MANIFEST = "path STRING, stream STRING, run_id STRING, t_us BIGINT, n_bytes BIGINT, sha256 STRING"
 
 
 def written_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every exported file in a folder, as it lies there: path, table, run and
-    time by its name, size and SHA-256 digest."""
-    base = plain_path(folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    name = F.substring_index("path", "/", -1)
-    stream, time_part = F.lit(None).cast("string"), F.lit(None).cast("string")
+    """Every exported file of a folder, as it lies there: path, table, run and
+    time by its name, size and SHA-256 digest.
+
+    The stored reports of the exports name the files, and tasks read them; the
+    folder itself is never listed, which would bring every name to one place.
+    """
+    paths = None
     for table, (prefix, extension) in EXPORT_NAMES.items():
-        mine = name.startswith(prefix) & name.endswith(extension)
-        stream = F.when(mine, table).otherwise(stream)
-        time_part = F.when(mine, F.substring(name, len(prefix) + 1, F.length(name) - len(prefix + extension))).otherwise(time_part)
-    return files.select(
-        F.substring_index("path", base, -1).alias("path"), stream.alias("stream"), time_part.cast("long").alias("t_us"),
-        F.col("length").alias("n_bytes"), F.sha2("content", 256).alias("sha256")).withColumn("run_id", F.substring_index("path", "/", 1)).select(
-        *(column.split()[0] for column in MANIFEST.split(", ")))
+        report = spark.read.parquet(os.path.join(folder, "_report", table))
+        name = F.substring_index("path", "/", -1)
+        time_part = F.substring(name, F.lit(len(prefix) + 1), F.length(name) - len(prefix + extension))
+        mine = (report.where("status = 'written'") if "status" in report.columns else report).select(
+            "path", F.lit(table).alias("stream"), F.substring_index("path", "/", 1).alias("run_id"), time_part.cast("long").alias("t_us"))
+        paths = mine if paths is None else paths.unionAll(mine)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = file_store(folder)
+        for batch in batches:
+            sizes, digests = [], []
+            for path in batch.column(0).to_pylist():
+                size, digest = 0, hashlib.sha256()
+                with store.open_input_stream(f"{base}/{path}") as file:
+                    while block := file.read(1 << 20):
+                        size += len(block)
+                        digest.update(block)
+                sizes.append(size)
+                digests.append(digest.hexdigest())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
+                                             [column.split()[0] for column in MANIFEST.split(", ")])
+
+    # Dealt out by number: a path is short, but the file behind it is not.
+    dealt = paths.repartition(conf_int(spark, "spark.sql.shuffle.partitions", 200), "path").distinct()
+    return dealt.mapInArrow(read, MANIFEST)
 
 
 def publish(spark: SparkSession, dataset: str, export: Callable[[str], None]) -> DataFrame:
