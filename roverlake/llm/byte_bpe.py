@@ -78,6 +78,7 @@ class ByteBpe:
         # The vocabulary file's readers take White_Space for \s, no separators beyond it.
         self.split = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
         self.adjacent = re.compile(r"\s | \s").search
+        self.numbers = list(range(len(vocabulary) + 1))  # one object for each id, however many words have it
         self.known: dict[str, tuple[int, ...]] = {}
         self.known_spaced: dict[str, tuple[int, ...]] = {}
         self.sizes = np.array([len(token) for token in vocabulary], dtype=np.int64)
@@ -85,7 +86,8 @@ class ByteBpe:
         self.bytes = np.frombuffer(b"".join(vocabulary), dtype=np.uint8)
 
     def _encoded(self, tokens: list[str]) -> Iterator[tuple[int, ...]]:
-        found = map(tuple, self.processor.encode(tokens, num_threads=1)) if tokens else iter(())
+        number = self.numbers.__getitem__
+        found = (tuple(map(number, ids)) for ids in self.processor.encode(tokens, num_threads=1)) if tokens else iter(())
         if self.unreached:
             return (self.unreached.get(token, ids) for token, ids in zip(tokens, found))
         return found

@@ -43,3 +43,12 @@ def test_documents(spark):
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, row.ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert encode_documents(docs.limit(0), content).collect() == []
+
+
+def test_remembered_words_share_their_ids():
+    """A worker keeps hundreds of thousands of words; each id is one object."""
+    pairs = [bytes([a, b]) for a in b"abcdefgh" for b in b"stuvwxyz"]
+    codec = ByteBpe([bytes([i]) for i in range(256)] + pairs)
+    assert codec.encode("hzhz!hzas").tolist() == [319, 319, 33, 319, 256]
+    kept = [i for ids in codec.known.values() for i in ids if i == 319]
+    assert len(kept) == 3 and len(set(map(id, kept))) == 1
