fused_track: sort each stretch of time once when looking up nearest rows

Symptom: fused_track spills while it pairs GPS with odometry and again while it interpolates the shifts.
Evidence: Nearest rows sorted each stretch forward and then, with the rows found so far attached, backward; a task held both sorts. Over 13.5 million odometry rows (0.53 GB, 6 tasks in a 4.8 GB heap, 24 shuffle partitions) the two stages spilled 10,670 MB from memory, 1,593 MB on disk; the first held 906 MB in a task.
Fix: Stretches are sorted once; the next row comes from a lead over the same order that gives the last row. Rows no longer carry their run's name twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 721 s, shuffle 2.87 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 873 -> 369 MB; at 6 GB of input CPU 2963 -> 2982 s, shuffle 17.26 -> 15.41 GB, spill 0.16 -> 0.00 GB, read 14.51 -> 14.07 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1041 -> 807 MB; with hot keys, at 1 GB of input CPU 972 -> 877 s, shuffle 2.87 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 873 -> 369 MB.

@@ -2,10 +2,10 @@
 
 Pairing every row with all rows of its run would grow with the square of a
 run's length, and a window over whole runs would put a long run in one task.
-So all tables are united and cut into stretches of time per run.  Within a
-stretch one pass forward in time carries each table's last row along, one
-pass backward its next; the rows nearest to a stretch from outside come from a
-small table with both ends of every stretch.
+So all tables are united and cut into stretches of time per run.  A stretch is
+sorted once, by time, and one pass over it finds each table's last row and its
+next; the rows nearest to a stretch from outside come from a small table with
+both ends of every stretch.
 """
 
 from __future__ import annotations
@@ -35,18 +35,14 @@ def with_nearest(rows: DataFrame, others: dict[str, DataFrame], stretch_us: int
     stretch = F.expr(f"t_us div {int(stretch_us)}")
     # Rows without a time get no match; they are spread over stretches.
     spread = F.pmod(F.xxhash64(*rows.columns), F.lit(4096))
-    mine = rows.select("run_id", F.coalesce(stretch, spread).alias("stretch"), "t_us", F.lit(True).alias("asks"), F.struct(*rows.columns).alias("row"))
+    mine = rows.select("run_id", F.coalesce(stretch, spread).alias("stretch"), "t_us", F.lit(True).alias("asks"),
+                       F.struct(*(c for c in rows.columns if c != "run_id")).alias("row"))
     tables = [mine]
     for name, table in others.items():
         found = F.struct("t_us", *(c for c in table.columns if c not in ("run_id", "t_us")))
         tables.append(table.where("t_us IS NOT NULL").select("run_id", stretch.alias("stretch"), "t_us", F.lit(False).alias("asks"), found.alias(name)))
     united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
-    # Of rows with one time, the smallest is the last to come by, in both directions.
-    of_stretch, smallest_last = Window.partitionBy("run_id", "stretch"), [F.desc(name) for name in names]
-    forward = of_stretch.orderBy("t_us", "asks", *smallest_last)
-    backward = of_stretch.orderBy(F.desc("t_us"), F.desc("asks"), *smallest_last)
-
     bounds = united.where("NOT asks").groupBy("run_id", "stretch").agg(
         *(F.min(F.when(F.col(n).isNotNull(), F.struct(-F.col("t_us"), n))).getField(n).alias(f"last_{n}") for n in names),
         *(F.min(n).alias(f"first_{n}") for n in names))
@@ -58,11 +54,16 @@ def with_nearest(rows: DataFrame, others: dict[str, DataFrame], stretch_us: int
         "run_id", "stretch", *(F.last(f"last_{n}", ignorenulls=True).over(earlier).alias(f"earlier_{n}") for n in names),
         *(F.last(f"first_{n}", ignorenulls=True).over(later).alias(f"later_{n}") for n in names))
 
-    near = united.select("run_id", "stretch", "t_us", "asks", "row",
-                         *(F.last(n, ignorenulls=True).over(forward).alias(f"before_{n}") for n in names),
-                         *(F.last(n, ignorenulls=True).over(backward).alias(f"after_{n}") for n in names))
+    # Both windows take the rows as they are sorted once.  Sorting them again the other way would hold them twice.
+    of_time = Window.partitionBy("run_id", "stretch", "t_us").orderBy("asks").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_stretch = Window.partitionBy("run_id", "stretch").orderBy("t_us", "asks")
+    smallest = united.repartition("run_id", "stretch").select(
+        "run_id", "stretch", "t_us", "asks", "row", *(F.when(F.col(n).isNotNull(), F.min(n).over(of_time)).alias(n) for n in names))
+    near = smallest.select("run_id", "stretch", "t_us", "asks", "row",
+                           *(F.last(n, ignorenulls=True).over(of_stretch).alias(f"before_{n}") for n in names),
+                           *(F.expr(f"lead(`{n}`) IGNORE NULLS").over(of_stretch).alias(f"after_{n}") for n in names))
     near = near.where("asks").join(outside, ["run_id", "stretch"], "left")
-    return near.select("row.*", *(_chosen(n, n in both).alias(n) for n in names))
+    return near.select(*("run_id" if c == "run_id" else F.col("row")[c].alias(c) for c in rows.columns), *(_chosen(n, n in both).alias(n) for n in names))
 
 
 def _chosen(name: str, both: bool) -> Column:

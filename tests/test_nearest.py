@@ -33,3 +33,19 @@ def test_both_neighbours(spark):
     right = spark.createDataFrame([("a", 5, 2), ("a", 5, 1), ("a", 9, 4), ("a", 9, 3)], "run_id string, t_us long, seq long")
     found = {r.t_us: (r.p.before and r.p.before.seq, r.p.after and r.p.after.seq) for r in with_nearest(left, {"p": right}, 4, both=["p"]).collect()}
     assert found == {0: (None, 1), 5: (1, 3), 6: (1, 3), 30: (3, None)}
+
+
+def test_stretches_are_sorted_once(spark):
+    left = spark.createDataFrame([("a", 5, 1)], "run_id string, t_us long, seq long")
+    found = with_nearest(left, {"p": left, "q": left}, both=["q"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Sort [" in line and "t_us" in line]) == 1
+
+
+def test_repeated_rows_and_rows_without_run(spark):
+    left = spark.createDataFrame([("a", 5, 1), ("a", 5, 1), (None, 5, 2), (None, 50, 3)], "run_id string, t_us long, seq long")
+    right = spark.createDataFrame([("a", 5, None), ("a", 5, 7), ("a", 5, 7), ("a", 8, None), ("a", 8, 2), (None, 6, 4)], "run_id string, t_us long, seq long")
+    found = with_nearest(left, {"p": right}, 10, both=["p"]).collect()
+    # Without a run, only rows of the same stretch are found.
+    assert sorted((r.seq, r.p.before and tuple(r.p.before), r.p.after and tuple(r.p.after)) for r in found) == [
+        (1, (5, None), (8, None)), (1, (5, None), (8, None)), (2, None, (6, 4)), (3, None, None)]
