fix_outages: look outages up instead of sorting odometry to meet them

Symptom: fix_outages spills where odometry samples meet the outages they fall into, besides the lookups of nearest rows mended in the commit before.
Evidence: The join on run and span of time sorted all samples, twice over, to meet a few thousand rows. Over 13.5 million odometry rows (0.53 GB, 6 tasks in a 2.8 GB heap, 24 shuffle partitions) these two stages spilled 1,997 MB from memory, 507 MB on disk, of 5,083 and 1,231 MB in all.
Fix: The join hashes the outages of each partition and streams the samples past them. A span of ten minutes holds few outages, so the hashed side stays small where one run is long.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 491 -> 533 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 873 -> 369 MB; at 6 GB of input CPU 1524 -> 1438 s, shuffle 8.42 -> 8.39 GB, spill 0.36 -> 0.00 GB, read 13.30 -> 13.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1041 -> 436 MB; with hot keys, at 1 GB of input CPU 500 -> 491 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 873 -> 369 MB.

@@ -80,14 +80,15 @@ def outage_distance(outages: DataFrame, odometry: DataFrame) -> DataFrame:
     """Metres driven during each outage: ``run_id, first_seq, distance_m``.
 
     Late statuses can make outages overlap, so a sample may count in several.
-    Outages and samples meet by spans of time, not run by run.
+    Outages and samples meet by spans of time, not run by run.  Few outages fall
+    into a span, so these are looked up, and the samples are not sorted for it.
     """
     times = odometry.groupBy("run_id").agg(F.min("t_us").alias("first_us"), F.max("t_us").alias("last_us"))
     span = f"div {SPAN_US}"
     spans = outages.join(times, "run_id").withColumn("until", F.least(F.coalesce("end_us", F.col("last_us") + 1), F.col("last_us") + 1)).withColumn(
         "since", F.greatest("start_us", "first_us")).where("since < until").select(
         "run_id", "first_seq", "since", "until", F.explode(F.expr(f"sequence(since {span}, (until - 1) {span})")).alias("span"))
-    driven = odometry.withColumn("span", F.expr(f"t_us {span}")).join(spans, ["run_id", "span"]).where("t_us >= since AND t_us < until")
+    driven = odometry.withColumn("span", F.expr(f"t_us {span}")).join(spans.hint("shuffle_hash"), ["run_id", "span"]).where("t_us >= since AND t_us < until")
     steps = with_previous(driven.select("run_id", "first_seq", "seq", *AXES), AXES, keys=("run_id", "first_seq"))
     return steps.groupBy("run_id", "first_seq").agg(F.sum(step_length()).alias("distance_m"))
 

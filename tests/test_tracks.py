@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roverlake.operators.tracks import alignment_error, fix_outages, fixed_pairs
+from roverlake.operators.tracks import SPAN_US, alignment_error, fix_outages, fixed_pairs, outage_distance
 from roverlake.plans import tracks as jobs
+from roverlake.session import conf_override
 from tests.rowcompare import _near
 
 
@@ -122,3 +123,17 @@ def test_outages_at_both_ends(spark):
     rows = spark.createDataFrame([("a", 10 * k, 100 + k, kind) for k, kind in enumerate(kinds)] + [("b", 0, 1, "RTK_FIXED")],
                                  "run_id string, seq long, t_us long, position_type string")
     assert sorted(map(tuple, fix_outages(rows).collect())) == [("a", 0, 100, 102, 2), ("a", 40, 104, 105, 1), ("a", 60, 106, None, 1)]
+
+
+def test_distance_of_outages_that_overlap(spark):
+    outages = spark.createDataFrame([("a", 0, 0, SPAN_US + 2), ("a", 5, SPAN_US, None), ("a", 9, 3 * SPAN_US, None), (None, 0, 0, None)],
+                                    "run_id string, first_seq long, start_us long, end_us long")
+    times = [SPAN_US - 1, SPAN_US, SPAN_US + 1, SPAN_US + 2, SPAN_US + 3]
+    odometry = spark.createDataFrame([("a", k, t, 2.0 * k * k, 0.0, None if k == 4 else 1.0) for k, t in enumerate(times)] + [(None, 0, 5, 1.0, 1.0, 1.0)],
+                                     "run_id string, seq long, t_us long, x double, y double, z double")
+    with conf_override(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = outage_distance(outages, odometry)
+        assert sorted(map(tuple, found.collect())) == [("a", 0, 8.0), ("a", 5, 16.0)]
+        # Samples are many and outages few, so no join sorts the samples.
+        joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "span" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
