fused_track: list the stretches of a run from its times alone

Symptom: fused_track shuffles and sorts whole odometry rows once more than it needs, and spills there when memory is short.
Evidence: The lookup of nearest rows lists the stretches that rows fall into, and hashed whole rows for it, as rows without a time are spread by that hash. So ranking the samples carried all columns a second time. Over 13.5 million odometry rows (0.53 GB, 6 tasks in a 2.8 GB heap, 24 shuffle partitions) that stage spilled 1,569 MB from memory, 370 MB on disk.
Fix: Only rows with a time are listed, since the others have no nearest row; run, time and order are all that is read for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 721 s, shuffle 2.87 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 873 -> 369 MB; at 6 GB of input CPU 2963 -> 2982 s, shuffle 17.26 -> 15.41 GB, spill 0.16 -> 0.00 GB, read 14.51 -> 14.07 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1041 -> 807 MB; with hot keys, at 1 GB of input CPU 972 -> 877 s, shuffle 2.87 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 873 -> 369 MB.

@@ -46,7 +46,7 @@ def with_nearest(rows: DataFrame, others: dict[str, DataFrame], stretch_us: int
     bounds = united.where("NOT asks").groupBy("run_id", "stretch").agg(
         *(F.min(F.when(F.col(n).isNotNull(), F.struct(-F.col("t_us"), n))).getField(n).alias(f"last_{n}") for n in names),
         *(F.min(n).alias(f"first_{n}") for n in names))
-    asked = mine.select("run_id", "stretch").distinct()
+    asked = rows.where("t_us IS NOT NULL").select("run_id", stretch.alias("stretch")).distinct()
     by_stretch = bounds.unionByName(asked, allowMissingColumns=True).groupBy("run_id", "stretch").agg(
         *(F.first(f"{end}_{n}", ignorenulls=True).alias(f"{end}_{n}") for end in ("last", "first") for n in names))
     earlier, later = (Window.partitionBy("run_id").orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in ("stretch", F.desc("stretch")))

@@ -42,6 +42,14 @@ def test_stretches_are_sorted_once(spark):
     assert len([line for line in plan.splitlines() if "Sort [" in line and "t_us" in line]) == 1
 
 
+def test_stretches_are_listed_from_times_alone(spark):
+    left = spark.createDataFrame([("a", 5, 1, "wide"), ("a", None, 2, None)], "run_id string, t_us long, seq long, text string")
+    right = spark.createDataFrame([("a", 50)], "run_id string, t_us long")
+    found = with_nearest(left, {"p": right, "q": right}, 10, both=["q"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("xxhash64") == 1  # whole rows are needed for one branch only
+    assert sorted((r.seq, r.p and r.p.t_us, r.q and r.q.after.t_us) for r in found.collect()) == [(1, 50, 50), (2, None, None)]
+
+
 def test_repeated_rows_and_rows_without_run(spark):
     left = spark.createDataFrame([("a", 5, 1), ("a", 5, 1), (None, 5, 2), (None, 50, 3)], "run_id string, t_us long, seq long")
     right = spark.createDataFrame([("a", 5, None), ("a", 5, 7), ("a", 5, 7), ("a", 8, None), ("a", 8, 2), (None, 6, 4)], "run_id string, t_us long, seq long")
